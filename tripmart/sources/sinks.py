@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schema import SOURCE_COLUMN
-from tripmart.sources.files import list_files, move_replacing, remove_own, scratch_sibling
+from tripmart.sources.files import list_files, move_replacing, path_exists, remove_own, scratch_sibling
 
 # CSV in Python's default dialect: comma separated, CRLF line ends, fields
 # quoted only when they hold a comma, quote, CR or LF, inner quotes doubled,
@@ -71,11 +71,8 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if df.isEmpty():
         return 0
     spark = df.sparkSession
-    try:
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).columns
-    except Exception:
-        existing = None
-    if existing:
         keep = [c for c in existing if c in df.columns] + [c for c in df.columns if c not in existing]
         df = df.select(*keep)
     obs = Observation()

@@ -27,6 +27,9 @@ from tripmart.sources.trips import read_trip_file, source_name
 
 BATCH_COLUMN = "batch_id"
 
+# The fixed schema of Spark's binaryFile source; only ``path`` is read.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def clean_batch_writer(output_dir: str, cfg: CleaningConfig = DEFAULT_CONFIG):
     """The ``foreachBatch`` function: clean the batch's new files and write them."""
@@ -70,6 +73,7 @@ def start_clean_stream(
     """
     files = (
         spark.readStream.format("binaryFile")
+        .schema(FILE_LISTING_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(f"{landing_dir.rstrip('/')}/{pattern}")
         .select("path")
