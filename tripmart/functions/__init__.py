@@ -7,6 +7,7 @@ from tripmart.functions.numeric import (
     is_missing,
     is_present,
     round_half_up,
+    rounded_quotient,
     to_fixed,
 )
 from tripmart.functions.text import MISSING_TOKENS, null_if_missing_token
@@ -30,5 +31,6 @@ __all__ = [
     "pickup_date",
     "pickup_hour",
     "round_half_up",
+    "rounded_quotient",
     "to_fixed",
 ]

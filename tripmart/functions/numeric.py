@@ -40,12 +40,28 @@ def round_half_up(c: str | Column, scale: int = 2) -> Column:
     return F.round(_col(c), scale)
 
 
-def exact_mean(total: str | Column, count: str | Column, scale: int = 2) -> Column:
-    """Rounded exact mean from a decimal sum and a count of non-null values.
-
-    Decimal division keeps at least 20 fractional digits here, so a true mean
-    of 1.004999... rounds to 1.00, never 1.01. Null when the count is 0.
+def rounded_quotient(num: str | Column, den: str | Column, scale: int = 2) -> Column:
+    """``num / den`` rounded half away from zero to ``scale`` decimals, exactly.
+
+    ``num`` must have at most ``scale`` decimals (a sum of two-decimal values,
+    or an integer) and ``den`` is a count. Decimal division in Spark keeps
+    only 6 fractional digits once the operands are wide, which can round
+    twice (1.00499975 -> 1.005000 -> 1.01); integer arithmetic avoids it:
+    with ``N = |num| * 10^scale`` the result is ``(2N + den) div (2 den)``,
+    computed from an exact remainder. Null when ``den`` is 0 or null.
     """
-    n = _col(count)
-    quotient = _col(total) / F.when(n != 0, n.cast("decimal(20,0)"))
-    return F.round(quotient, scale)
+    big = T.DecimalType(38, 0)
+    n = _col(num)
+    d = _col(den).cast(big)
+    whole = (F.abs(n) * F.lit(10**scale)).cast(big)
+    a = (whole * F.lit(2)).cast(big) + d
+    b = (d * F.lit(2)).cast(big)
+    q = ((a - a % b) / b).cast(big)
+    signed = F.when(n < 0, -q).otherwise(q)
+    return F.when(d > 0, (signed / F.lit(10**scale)).cast(T.DecimalType(38, scale)))
+
+
+def exact_mean(total: str | Column, count: str | Column, scale: int = 2) -> Column:
+    """Rounded exact mean from a decimal sum and a count of non-null values
+    (a true mean of 1.004999... gives 1.00, never 1.01). Null when the count is 0."""
+    return rounded_quotient(total, count, scale)

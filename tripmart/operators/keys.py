@@ -18,9 +18,10 @@ same ids on every run over the same rows, whatever the partitioning:
 5. Each chunk is expanded back into its copies; id = bucket offset + position
    in bucket + copy number + 1.
 
-The order of ids is therefore (content hash bucket, content, copy), a pure
-function of the rows: a rerun pairs ids and rows the same way, and repeated
-rows get different, consecutive ids.
+The order of ids is therefore (hash bucket of content and chunk, content,
+chunk, copy), a pure function of the rows: a rerun pairs ids and rows the same
+way, and repeated rows get different ids (consecutive within a chunk; the
+chunks of a heavily repeated row spread over buckets, hence over tasks).
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def dense_ids(
     """``df`` with ``id_col`` holding each value 1..N exactly once.
 
     ``order_cols`` (default: all columns) identify a row; rows equal on them
-    are copies and get consecutive ids. The output has ``id_col`` followed by
+    are copies and get distinct ids. The output has ``id_col`` followed by
     ``order_cols``; other columns are dropped, so pass the full row content.
     """
     cols = list(order_cols or df.columns)

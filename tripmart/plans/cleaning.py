@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.numeric import is_missing, is_present
+from tripmart.functions.numeric import is_missing, is_present, rounded_quotient
 from tripmart.functions.timeparts import duration_minutes
 from tripmart.operators.rules import Rule, first_failure, passes_all
 from tripmart.schema import CLEAN_TRIP_COLUMNS, DURATION_COLUMN, SOURCE_COLUMN
@@ -176,8 +176,7 @@ def _with_sources(counts: DataFrame, sources: Sequence[str] | None) -> DataFrame
 
 def _pct(dropped: Column, before: Column) -> Column:
     """``100 * dropped / before`` rounded half away from zero to 1 decimal."""
-    ratio = (dropped.cast("decimal(30,0)") * F.lit(100)) / F.when(before != 0, before.cast("decimal(30,0)"))
-    return F.round(ratio, 1).cast("double")
+    return rounded_quotient(dropped.cast("decimal(38,0)") * F.lit(100), before, 1).cast("double")
 
 
 def audit_from_counts(counts: DataFrame) -> DataFrame:

@@ -20,10 +20,19 @@ from pyspark.sql import functions as F
 from tripmart.schema import RAW_TRIP_FIELDS, SOURCE_COLUMN
 
 
+def _stem(name: str) -> str:
+    return name[: -len(".parquet")] if name.endswith(".parquet") else name
+
+
 def source_name(path: str) -> str:
-    """The source name of a file or folder: its base name without extension."""
-    base = os.path.basename(path.rstrip("/"))
-    return base[: -len(".parquet")] if base.endswith(".parquet") else base
+    """The source name of a file or folder: its base name without extension.
+    A part file inside a ``<name>.parquet`` folder (as Spark writes tables)
+    belongs to source ``<name>``."""
+    trimmed = path.rstrip("/")
+    parent = os.path.basename(os.path.dirname(trimmed))
+    if parent.endswith(".parquet"):
+        return _stem(parent)
+    return _stem(os.path.basename(trimmed))
 
 
 def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
