@@ -217,7 +217,7 @@ def conform_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
     fact_spec = dataclasses.replace(FACT_TRIP, columns=tuple(c for c in FACT_TRIP.columns if c.name != "trip_id"))
     loc = defaults_report(dimensions.location_rows(zones(spark, data_dir)), DIM_PICKUP_LOCATION)
-    fact = defaults_report(s.fact_source.drop(facts.PARTITION_COLUMN), fact_spec)
+    fact = defaults_report(facts.fact_source(s.clean, s.dim_time).drop(facts.PARTITION_COLUMN), fact_spec)
     return loc.unionByName(fact)
 
 

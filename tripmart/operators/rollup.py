@@ -3,8 +3,10 @@
 ``GROUP BY ROLLUP`` copies every input row once per level (Spark plans it as
 an ``Expand``), so the rollup runs on data already aggregated to the finest
 grain: a few thousand rows, not the fact. Levels are identified by
-``grouping_id``, never by nulls in the keys, and the grand total comes from a
-global aggregate, so an empty input still yields one grand-total row.
+``grouping_id``, never by nulls in the keys. A rollup of no rows has no
+grand-total row, so one seed row with empty measures is merged into the
+grand-total group: an empty input still yields one grand-total row (count 0),
+and the plan stays a single branch over the input.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.measures import Measure, merge_aggregate
+from tripmart.operators.measures import Measure
 
 
 def labelled_rollup(
@@ -35,22 +37,20 @@ def labelled_rollup(
     if len(labels) != n + 1:
         raise ValueError("need one label per rollup level, grand total included")
     merged = [c for m in measures for c in m.merge()]
+    parts = [p for m in measures for p in m.part_names()]
+    grand_gid = (1 << n) - 1
     levels = partials.rollup(*keys).agg(*merged, F.grouping_id().alias("__gid"))
+    types = {f.name: f.dataType for f in levels.schema.fields}
+    seed = partials.sparkSession.range(1).select(
+        *[F.lit(None).cast(types[k]).alias(k) for k in keys],
+        *[F.lit(None).cast(types[p]).alias(p) for p in parts],
+        F.lit(grand_gid).cast(types["__gid"]).alias("__gid"),
+    )
+    grouped = levels.unionByName(seed).groupBy(*keys, "__gid").agg(*[F.sum(p).alias(p) for p in parts])
     label = None
-    for kept in range(n, 0, -1):
+    for kept in range(n, -1, -1):
         gid = (1 << (n - kept)) - 1
         cond = F.col("__gid") == F.lit(gid)
         text = F.lit(labels[n - kept])
         label = F.when(cond, text) if label is None else label.when(cond, text)
-    sub = levels.filter(F.col("__gid") != F.lit((1 << n) - 1)).select(
-        *keys, label.alias(label_col), *[p for m in measures for p in m.part_names()]
-    )
-    schema = {f.name: f.dataType for f in partials.schema.fields}
-    grand = merge_aggregate(partials, [], measures).select(
-        *[F.lit(None).cast(schema[k]).alias(k) for k in keys],
-        F.lit(labels[-1]).alias(label_col),
-        *[p for m in measures for p in m.part_names()],
-    )
-    both = sub.unionByName(grand)
-    return both.select(*keys, label_col, *[m.final() for m in measures])
-
+    return grouped.select(*keys, label.alias(label_col), *[m.final() for m in measures])

@@ -87,19 +87,33 @@ def time_keys(clean: DataFrame) -> DataFrame:
     return sequential_ids(time_grain(clean), ["pickup_date", "hour"], "time_id")
 
 
+TIME_ATTRIBUTES = ("year", "quarter", "month", "day", "day_of_week", "is_weekend")
+
+
+def time_attributes(date_col: str = "pickup_date") -> dict:
+    """Calendar attributes of the hourly time dimension, as expressions of the
+    pickup date: the dimension is built from them, and reports over a freshly
+    built star attach them the same way instead of joining on ``time_id``."""
+    d = F.col(date_col)
+    dow = iso_day_of_week(d)
+    return {
+        "year": F.year(d).cast("smallint"),
+        "quarter": F.quarter(d).cast("smallint"),
+        "month": F.month(d).cast("smallint"),
+        "day": F.dayofmonth(d).cast("smallint"),
+        "day_of_week": dow,
+        "is_weekend": dow.isin(6, 7),
+    }
+
+
 def dim_time(clean: DataFrame) -> DataFrame:
     """Hourly time dimension with calendar attributes and ordered ids."""
     keyed = time_keys(clean)
-    d = F.col("pickup_date")
-    dow = iso_day_of_week(d)
+    attrs = time_attributes()
     return keyed.select(
         "time_id",
         "pickup_date",
-        F.year(d).cast("smallint").alias("year"),
-        F.quarter(d).cast("smallint").alias("quarter"),
-        F.month(d).cast("smallint").alias("month"),
-        F.dayofmonth(d).cast("smallint").alias("day"),
+        *[attrs[a].alias(a) for a in ("year", "quarter", "month", "day")],
         F.col("hour").cast("smallint").alias("hour"),
-        dow.alias("day_of_week"),
-        dow.isin(6, 7).alias("is_weekend"),
+        *[attrs[a].alias(a) for a in ("day_of_week", "is_weekend")],
     ).select(*DIM_TIME.column_names)

@@ -61,17 +61,30 @@ def time_lookup(clean: DataFrame, dim_time: DataFrame) -> DataFrame:
     return with_time_id(clean, dim_time).select(SOURCE_COLUMN, "tpep_pickup_datetime", "pickup_date", "hour", "time_id")
 
 
-def fact_source(clean: DataFrame, dim_time: DataFrame) -> DataFrame:
+NATURAL_TIME_KEY = ("pickup_date", "hour")
+
+
+def fact_source(clean: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
     """Clean trips renamed to fact columns, values still as in the source
-    (before any narrowing cast), plus the storage partition ``pickup_month``."""
-    keyed = with_time_id(clean, dim_time)
+    (before any narrowing cast), plus the storage partition ``pickup_month``.
+
+    With ``dim_time`` the time key is ``time_id`` (looked up); without it the
+    rows keep the natural hour key ``pickup_date, hour``, which identifies the
+    same dimension row and needs no second pass over the trips.
+    """
+    ts = F.col("tpep_pickup_datetime")
+    if dim_time is not None:
+        keyed = with_time_id(clean, dim_time)
+        cols = [F.col("time_id")]
+    else:
+        keyed = clean.withColumn("pickup_date", pickup_date(ts)).withColumn("hour", pickup_hour(ts))
+        cols = [F.col(c) for c in NATURAL_TIME_KEY]
     renames = {
         "PULocationID": "pickup_location_id",
         "DOLocationID": "dropoff_location_id",
         "payment_type": "payment_id",
         "VendorID": "service_id",
     }
-    cols = [F.col("time_id")]
     cols += [F.col(src).alias(dst) for src, dst in renames.items() if src in keyed.columns]
     cols += [F.col(c) for c in ["passenger_count", *DECIMAL_MEASURES] if c in keyed.columns]
     month = F.year("pickup_date") * 100 + F.month("pickup_date")
@@ -94,11 +107,16 @@ def narrow(source: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     typed = source.select(*cols)
-    return typed.select(*conform_columns(typed, FACT_TRIP, skip=("trip_id",)), PARTITION_COLUMN)
+    if "time_id" in typed.columns:
+        return typed.select(*conform_columns(typed, FACT_TRIP, skip=("trip_id",)), PARTITION_COLUMN)
+    return typed.select(
+        *NATURAL_TIME_KEY, *conform_columns(typed, FACT_TRIP, skip=("trip_id", "time_id")), PARTITION_COLUMN
+    )
 
 
-def fact_rows(clean: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Fact rows without ``trip_id``: every fact column but the key, plus ``pickup_month``."""
+def fact_rows(clean: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
+    """Fact rows without ``trip_id`` (plus ``pickup_month``), keyed by
+    ``time_id`` when ``dim_time`` is given, else by ``pickup_date, hour``."""
     return narrow(fact_source(clean, dim_time))
 
 

@@ -35,7 +35,6 @@ from tripmart.operators.measures import (
 )
 from tripmart.operators.ranking import change_from_previous, rank_desc, top_k
 from tripmart.operators.rollup import labelled_rollup
-from tripmart.plans.facts import PARTITION_COLUMN
 from tripmart.plans.star import Star
 
 
@@ -47,22 +46,10 @@ def _pickup_locations(star: Star, *cols: str) -> DataFrame:
     return F.broadcast(star.dim_pickup_location.select(F.col("location_id").alias("pickup_location_id"), *cols))
 
 
-def _times(star: Star, *cols: str) -> DataFrame:
-    return F.broadcast(star.dim_time.select("time_id", *cols))
-
-
-def _month_slice(fact: DataFrame, month: int) -> DataFrame:
-    """Rows whose pickup month (of any year) is ``month``; on a stored fact
-    this is a filter on the partition column and prunes files."""
-    if PARTITION_COLUMN in fact.columns:
-        return fact.filter(F.pmod(F.col(PARTITION_COLUMN), F.lit(100)) == F.lit(month))
-    return fact
-
-
 def time_rollup(star: Star) -> DataFrame:
     """Trips rolled up hour -> day -> month -> grand total (year ignored)."""
     m = [Count("trip_count")]
-    hourly = partial_aggregate(star.fact, ["time_id"], m).join(_times(star, "month", "pickup_date", "hour"), "time_id")
+    hourly = star.attach_time(partial_aggregate(star.fact, star.time_key, m), ["month", "pickup_date", "hour"])
     out = labelled_rollup(hourly, ["month", "pickup_date", "hour"], ["hour", "day_total", "month_total", "grand_total"], m)
     return out.orderBy(*_asc("month", "pickup_date", "hour"))
 
@@ -70,7 +57,7 @@ def time_rollup(star: Star) -> DataFrame:
 def revenue_rollup(star: Star) -> DataFrame:
     """Trips and revenue rolled up month -> quarter -> grand total."""
     m = [Count("trip_count"), Sum("total_revenue", "total_amount"), Mean("avg_total_amount", "total_amount")]
-    hourly = partial_aggregate(star.fact, ["time_id"], m).join(_times(star, "quarter", "month"), "time_id")
+    hourly = star.attach_time(partial_aggregate(star.fact, star.time_key, m), ["quarter", "month"])
     out = labelled_rollup(hourly, ["quarter", "month"], ["month", "quarter_total", "grand_total"], m)
     return out.orderBy(*_asc("quarter", "month"))
 
@@ -108,9 +95,8 @@ def january_slice(star: Star, month: int = 1) -> DataFrame:
         Mean("avg_passenger_count", "passenger_count"),
         Mean("avg_trip_distance", "trip_distance"),
     ]
-    in_month = star.dim_time.filter(F.col("month") == F.lit(month)).select("time_id", "pickup_date")
-    fact = _month_slice(star.fact, month).join(F.broadcast(in_month.select("time_id")), "time_id", "left_semi")
-    hourly = partial_aggregate(fact, ["time_id"], m).join(F.broadcast(in_month), "time_id")
+    fact = star.in_month(star.fact, month)
+    hourly = star.attach_time(partial_aggregate(fact, star.time_key, m), ["pickup_date"])
     out = finalize(merge_aggregate(hourly, ["pickup_date"], m), ["pickup_date"], m)
     return out.orderBy("pickup_date")
 
@@ -122,8 +108,8 @@ def cash_slice(star: Star, payment_type: str = "Cash") -> DataFrame:
         star.dim_payment.filter(F.col("payment_type") == F.lit(payment_type)).select("payment_id", "payment_type")
     )
     fact = star.fact.join(paid.select("payment_id"), "payment_id", "left_semi")
-    parts = partial_aggregate(fact, ["time_id", "payment_id"], m)
-    joined = parts.join(_times(star, "month"), "time_id").join(paid, "payment_id")
+    parts = partial_aggregate(fact, [*star.time_key, "payment_id"], m)
+    joined = star.attach_time(parts, ["month"]).join(paid, "payment_id")
     out = finalize(merge_aggregate(joined, ["month", "payment_type"], m), ["month", "payment_type"], m)
     return out.orderBy("month")
 
@@ -131,9 +117,7 @@ def cash_slice(star: Star, payment_type: str = "Cash") -> DataFrame:
 def hour_weekday_dice(star: Star) -> DataFrame:
     """Trips and revenue by hour of day and ISO day of week."""
     m = [Count("trip_count"), Sum("total_revenue", "total_amount")]
-    hourly = partial_aggregate(star.fact, ["time_id"], m).join(
-        _times(star, "hour", "day_of_week", "is_weekend"), "time_id"
-    )
+    hourly = star.attach_time(partial_aggregate(star.fact, star.time_key, m), ["hour", "day_of_week", "is_weekend"])
     merged = merge_aggregate(hourly, ["hour", "day_of_week", "is_weekend"], m)
     day_type = F.when(F.col("is_weekend"), F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("day_type")
     out = finalize(merged, ["hour", "day_of_week", day_type], m)
@@ -184,7 +168,7 @@ def tip_ranking(star: Star) -> DataFrame:
 
 def peak_hours(star: Star) -> DataFrame:
     """Every hour ranked by trips within each pickup borough."""
-    joined = star.fact.join(_times(star, "hour"), "time_id").join(_pickup_locations(star, "borough"), "pickup_location_id")
+    joined = star.attach_time(star.fact, ["hour"]).join(_pickup_locations(star, "borough"), "pickup_location_id")
     counts = joined.groupBy("borough", "hour").agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"))
     ranked = counts.withColumn("borough_hour_rank", rank_desc("trip_count", ["borough"]))
     return ranked.orderBy("borough", "borough_hour_rank", "hour")
@@ -195,7 +179,7 @@ def vendor_month_change(star: Star) -> DataFrame:
     with trips, and its rank among vendors in the month."""
     m = [Count("trip_count"), Sum("total_revenue", "total_amount")]
     vendors = F.broadcast(star.dim_service.select("service_id", "vendor_name"))
-    joined = star.fact.join(_times(star, "month"), "time_id").join(vendors, "service_id")
+    joined = star.attach_time(star.fact, ["month"]).join(vendors, "service_id")
     merged = finalize(partial_aggregate(joined, ["vendor_name", "month"], m), ["vendor_name", "month"], m)
     out = merged.select(
         "vendor_name",

@@ -114,7 +114,7 @@ def _key_checks(star: Star) -> list[DataFrame]:
 def foreign_key_checks(star: Star) -> DataFrame:
     tables = star.tables(with_ids=False)
     refs = [Reference(fk.column, tables[fk.parent], fk.parent_column) for fk in FACT_TRIP.foreign_keys]
-    return reference_counts(star.fact, FACT_TRIP.name, refs)
+    return reference_counts(star.keyed_fact, FACT_TRIP.name, refs)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -97,7 +97,7 @@ def refresh(
     stage = WarehouseStore(spark, stage_path)
     try:
         staged = stage_star(star, stage)
-        checks = warehouse_checks(staged, source_values=fact_source(clean, staged.dim_time))
+        checks = warehouse_checks(staged, source_values=fact_source(clean))
         bad = failed(checks)
         if bad:
             detail = "; ".join(f"{t}.{n} {k}: {v}" for t, k, n, v in bad)
@@ -118,7 +118,7 @@ def reconciliation(raw: DataFrame, clean: DataFrame, star: Star) -> DataFrame:
     raw_n = raw.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
     clean_n = clean.agg(F.count(F.lit(1)).cast("bigint").alias("clean_rows"))
     time_n = star.dim_time.agg(F.count(F.lit(1)).cast("bigint").alias("time_rows"))
-    used = star.fact.select("time_id").join(F.broadcast(star.dim_time.select("time_id", "pickup_date", "hour")), "time_id")
+    used = star.attach_time(star.fact.select(*star.time_key), ["pickup_date", "hour"])
     fact_n = used.agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
         F.min("pickup_date").alias("first_pickup_date"),
