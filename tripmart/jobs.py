@@ -71,7 +71,8 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(spark, clean(spark, data_dir), zones(spark, data_dir))
+    raw = raw_trips(spark, data_dir)
+    return build_star(spark, cleaning.clean_trips(raw), zones(spark, data_dir), row_estimate=raw.count)
 
 
 # ---------------------------------------------------------------- scans

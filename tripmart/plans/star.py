@@ -15,7 +15,7 @@ therefore need one pass over the trips, not a second one to number hours;
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -41,6 +41,7 @@ class Star:
     _keyed_fact: DataFrame | None = None
     _fact_trip: DataFrame | None = None
     clean: DataFrame | None = None
+    row_estimate: Callable[[], int] | None = None
     extra: dict = field(default_factory=dict)
 
     @property
@@ -57,7 +58,7 @@ class Star:
         """The fact with ``trip_id`` and the ``pickup_month`` storage column."""
         if self._fact_trip is not None:
             return self._fact_trip
-        return number_trips(self.keyed_fact)
+        return number_trips(self.keyed_fact, self.row_estimate() if self.row_estimate else None)
 
     @property
     def fact_source(self) -> DataFrame:
@@ -96,8 +97,17 @@ class Star:
         }
 
 
-def build_star(spark: SparkSession, clean: DataFrame, zones: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> Star:
-    """The star from clean trips and the zone list (nothing is computed yet)."""
+def build_star(
+    spark: SparkSession,
+    clean: DataFrame,
+    zones: DataFrame,
+    cfg: CleaningConfig = DEFAULT_CONFIG,
+    row_estimate: Callable[[], int] | None = None,
+) -> Star:
+    """The star from clean trips and the zone list (nothing is computed yet).
+
+    ``row_estimate`` returns the raw row count; it is called only if the
+    numbered fact is needed, to size the numbering."""
     location = dims.dim_location(zones)
     return Star(
         dim_payment=dims.dim_payment(spark),
@@ -108,6 +118,7 @@ def build_star(spark: SparkSession, clean: DataFrame, zones: DataFrame, cfg: Cle
         fact=fact_rows(clean),
         time_key=NATURAL_TIME_KEY,
         clean=clean,
+        row_estimate=row_estimate,
         extra={"time_rows_bound": cfg.window_hours()},
     )
 
