@@ -226,7 +226,7 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the attributes of its five dimensions."""
     s = star(spark, data_dir)
     t = F.broadcast(s.dim_time.select("time_id", "pickup_date", "year", "quarter", "month", "day", "hour", "day_of_week", "is_weekend"))
-    pu = F.broadcast(
+    pu = (
         s.dim_pickup_location.select(
             F.col("location_id").alias("pickup_location_id"),
             F.col("zone").alias("pickup_zone"),
@@ -234,7 +234,7 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
             "city",
         )
     )
-    do = F.broadcast(
+    do = (
         s.dim_dropoff_location.select(
             F.col("location_id").alias("dropoff_location_id"),
             F.col("zone").alias("dropoff_zone"),

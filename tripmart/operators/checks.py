@@ -71,7 +71,7 @@ def duplicate_key_count(df: DataFrame, table_name: str, key: Sequence[str], cons
 class Reference:
     """``child_column`` must match ``parent_column`` of ``parent``. Set
     ``small_parent`` when the parent has a known small bound (a dimension), so
-    its key set is broadcast."""
+    its key set is broadcast; otherwise Spark's size check decides."""
 
     child_column: str
     parent: DataFrame
@@ -79,17 +79,20 @@ class Reference:
     small_parent: bool = True
 
 
-def reference_counts(child: DataFrame, table_name: str, refs: Sequence[Reference]) -> DataFrame:
+def reference_counts(
+    child: DataFrame, table_name: str, refs: Sequence[Reference], extra: Sequence[RowCheck] = ()
+) -> DataFrame:
     """Rows of ``child`` whose non-null reference matches no parent key, for
     every reference, in one pass over the child: each parent contributes its
-    distinct keys and a match marker through a left join."""
-    joined = child.select(*[r.child_column for r in refs])
+    distinct keys and a match marker through a left join. ``extra`` row
+    checks on the child are counted in the same pass (listed first)."""
+    joined = child
     for i, r in enumerate(refs):
         keys = r.parent.select(F.col(r.parent_column).alias(f"__k{i}")).distinct().withColumn(f"__m{i}", F.lit(True))
         if r.small_parent:
             keys = F.broadcast(keys)
         joined = joined.join(keys, F.col(r.child_column) == F.col(f"__k{i}"), "left")
-    checks = [
+    checks = list(extra) + [
         RowCheck("foreign_key", r.child_column, F.col(r.child_column).isNotNull() & F.col(f"__m{i}").isNull())
         for i, r in enumerate(refs)
     ]

@@ -3,11 +3,12 @@
 Every report aggregates before it joins wherever one dimension is involved:
 the fact is grouped by its foreign key (partial counts and exact decimal sums,
 combined map-side), and only that small result is joined to the dimension and
-re-grouped by the dimension's attributes. Reports over two dimensions join the
-fact to both with broadcast hash joins (every dimension has a small, known
-bound) inside the scan stage, and then aggregate. Either way the only shuffle
-carries per-task partial aggregates, and windows and sorts run on results
-bounded by their group counts.
+re-grouped by the dimension's attributes. Reports over two dimensions attach
+both to the fact rows inside the scan stage (hour attributes by expression or
+a broadcast of the bounded time dimension; zones by Spark's size-checked
+broadcast) and then aggregate. Either way the only shuffle carries per-task
+partial aggregates, and windows and sorts run on results bounded by their
+group counts.
 
 Report functions return exact values (decimals rounded half away from zero,
 the dimension's integer types) in the report's row order; CSV export writes
@@ -43,7 +44,10 @@ def _asc(*cols: str):
 
 
 def _pickup_locations(star: Star, *cols: str) -> DataFrame:
-    return F.broadcast(star.dim_pickup_location.select(F.col("location_id").alias("pickup_location_id"), *cols))
+    """Pickup zone attributes. The zone list is an input of its own, so it is
+    not hinted: Spark broadcasts it when its measured size is under the
+    broadcast threshold and falls back to a shuffled join otherwise."""
+    return star.dim_pickup_location.select(F.col("location_id").alias("pickup_location_id"), *cols)
 
 
 def time_rollup(star: Star) -> DataFrame:

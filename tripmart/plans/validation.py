@@ -111,10 +111,21 @@ def _key_checks(star: Star) -> list[DataFrame]:
     return parts
 
 
-def foreign_key_checks(star: Star) -> DataFrame:
+# Parents whose size is bounded by construction (fixed lists, or hours of the
+# pickup window); the zone-list dimensions are left to Spark's size check.
+BOUNDED_PARENTS = ("dim_time", "dim_payment", "dim_service")
+
+
+def _references(star: Star) -> list[Reference]:
     tables = star.tables(with_ids=False)
-    refs = [Reference(fk.column, tables[fk.parent], fk.parent_column) for fk in FACT_TRIP.foreign_keys]
-    return reference_counts(star.keyed_fact, FACT_TRIP.name, refs)
+    return [
+        Reference(fk.column, tables[fk.parent], fk.parent_column, small_parent=fk.parent in BOUNDED_PARENTS)
+        for fk in FACT_TRIP.foreign_keys
+    ]
+
+
+def foreign_key_checks(star: Star) -> DataFrame:
+    return reference_counts(star.keyed_fact, FACT_TRIP.name, _references(star))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -137,12 +148,15 @@ def warehouse_checks(
     parts = []
     for spec in WAREHOUSE_TABLES:
         checks = _row_checks(spec, kinds)
-        if checks:
+        if spec is FACT_TRIP and "foreign_key" in kinds and checks:
+            # One pass over the fact for its row checks and its references.
+            parts.append(reference_counts(tables[spec.name], spec.name, _references(star), checks))
+        elif checks:
             parts.append(row_check_counts(tables[spec.name], spec.name, checks))
+        elif spec is FACT_TRIP and "foreign_key" in kinds:
+            parts.append(foreign_key_checks(star))
     if "unique" in kinds:
         parts += _key_checks(star)
-    if "foreign_key" in kinds:
-        parts.append(foreign_key_checks(star))
     if "type_limit" in kinds:
         src = source_values if source_values is not None else star.fact_source
         parts.append(row_check_counts(src, FACT_TRIP.name, fact_limit_checks()))
