@@ -45,6 +45,8 @@ CASES = [
     (jobs.tip_ranking_report, R.TIP_RANKING_SQL),
     (jobs.peak_hours_report, R.PEAK_HOURS_SQL),
     (jobs.vendor_month_change_report, R.VENDOR_MONTH_SQL),
+    (jobs.borough_flows_report, R.BOROUGH_FLOWS_SQL),
+    (jobs.borough_month_change_report, R.BOROUGH_MONTH_SQL),
     (jobs.monthly_revenue_feed, R.MONTHLY_REVENUE_FEED_SQL),
     (jobs.hourly_demand_feed, R.HOURLY_DEMAND_FEED_SQL),
     (jobs.demand_heatmap_feed, R.DEMAND_HEATMAP_FEED_SQL),

@@ -344,6 +344,8 @@ top_zones_report = _report(reports.top_zones)
 tip_ranking_report = _report(reports.tip_ranking)
 peak_hours_report = _report(reports.peak_hours)
 vendor_month_change_report = _report(reports.vendor_month_change)
+borough_flows_report = _report(reports.borough_flows)
+borough_month_change_report = _report(reports.borough_month_change)
 monthly_revenue_feed = _report(reports.monthly_revenue_feed)
 hourly_demand_feed = _report(reports.hourly_demand_feed)
 demand_heatmap_feed = _report(reports.demand_heatmap_feed)

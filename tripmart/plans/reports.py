@@ -196,6 +196,49 @@ def vendor_month_change(star: Star) -> DataFrame:
     return out.orderBy("vendor_name", "month")
 
 
+def borough_flows(star: Star) -> DataFrame:
+    """Trips, revenue, average distance and duration between each pickup
+    borough and drop-off borough (the drop-off role of the zone dimension).
+
+    The fact is first grouped by its (pickup, drop-off) zone pair, so the
+    shuffle is bounded by the number of zone pairs, whatever the zone list's
+    size or the trip volume; both zone roles then join that small result."""
+    m = [
+        Count("trip_count"),
+        Sum("total_revenue", "total_amount"),
+        Mean("avg_trip_distance", "trip_distance"),
+        Mean("avg_trip_duration_minutes", "trip_duration"),
+    ]
+    pairs = partial_aggregate(star.fact, ["pickup_location_id", "dropoff_location_id"], m)
+    pickup = _pickup_locations(star, F.col("borough").alias("pickup_borough"))
+    dropoff = star.dim_dropoff_location.select(
+        F.col("location_id").alias("dropoff_location_id"), F.col("borough").alias("dropoff_borough")
+    )
+    joined = pairs.join(pickup, "pickup_location_id").join(dropoff, "dropoff_location_id")
+    keys = ["pickup_borough", "dropoff_borough"]
+    out = finalize(merge_aggregate(joined, keys, m), keys, m)
+    return out.orderBy(F.col("trip_count").desc(), "pickup_borough", "dropoff_borough")
+
+
+def borough_month_change(star: Star) -> DataFrame:
+    """Monthly trips and revenue per pickup borough, the change in revenue from
+    the borough's previous month with trips, and the borough's rank by revenue
+    within the month."""
+    m = [Count("trip_count"), Sum("total_revenue", "total_amount")]
+    monthly = partial_aggregate(star.attach_time(star.fact, ["month"]), ["month", "pickup_location_id"], m)
+    joined = monthly.join(_pickup_locations(star, "borough"), "pickup_location_id")
+    merged = finalize(merge_aggregate(joined, ["borough", "month"], m), ["borough", "month"], m)
+    out = merged.select(
+        "borough",
+        "month",
+        "trip_count",
+        "total_revenue",
+        change_from_previous("total_revenue", ["borough"], ["month"]).alias("revenue_change_from_previous_month"),
+        rank_desc("total_revenue", ["month"]).alias("monthly_borough_rank"),
+    )
+    return out.orderBy("borough", "month")
+
+
 def monthly_revenue_feed(star: Star) -> DataFrame:
     """Chart feed: revenue per month, subtotal rows left out."""
     return revenue_rollup(star).filter(F.col("rollup_level") == "month").select("month", "total_revenue").orderBy("month")
