@@ -98,3 +98,25 @@ def test_replayed_batch_does_not_duplicate(spark, scratch):
     once = clean_stream_output(spark, out).count()
     process(files, 0)
     assert clean_stream_output(spark, out).count() == once
+
+
+def test_cleaning_run_is_repeatable(spark, scratch):
+    from tripmart.jobs import clean_and_write
+
+    sources, _ = _inputs(spark, os.path.join(scratch, "in"))
+    out = os.path.join(scratch, "clean")
+    first = sorted(map(tuple, clean_and_write(spark, sources, out).collect()), key=str)
+    rows = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    second = sorted(map(tuple, clean_and_write(spark, sources, out).collect()), key=str)
+    assert first == second
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == rows
+    assert sorted(os.listdir(out))[-3:] == ["source_file=trips_2024_01", "source_file=trips_2024_02", "source_file=trips_2024_03"]
+
+
+def test_stored_tables_keep_types_and_comments(spark, scratch):
+    sources, zones = _inputs(spark, os.path.join(scratch, "in"))
+    root = os.path.join(scratch, "wh")
+    refresh(spark, sources, zones, root, os.path.join(scratch, "stage"))
+    stored = spark.read.parquet(os.path.join(root, "dim_time")).schema
+    assert stored["time_id"].metadata.get("comment", "").startswith("Surrogate key")
+    assert stored["hour"].dataType.simpleString() == "smallint"

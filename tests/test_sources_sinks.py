@@ -90,3 +90,12 @@ def test_append_by_name_and_empty_batch(spark, scratch):
     assert append_rows(b, table) == 1
     got = sorted((r.k, r.v) for r in spark.read.parquet(table).collect())
     assert got == [(1, "x"), (2, None), (3, "y")]
+
+
+def test_schema_catalog_lists_every_column(spark):
+    from tripmart.schema import WAREHOUSE_TABLES, schema_catalog
+
+    rows = schema_catalog(spark).collect()
+    assert len(rows) == sum(len(t.columns) for t in WAREHOUSE_TABLES) == 36
+    refs = {r.column_name: r.references for r in rows if r.table_name == "fact_trip" and r.references}
+    assert refs["time_id"] == "dim_time.time_id"

@@ -135,3 +135,16 @@ def test_heatmap_cells_add_up_to_fact_rows(spark):
     star = star_of(spark, rows)
     heat = reports.demand_heatmap_feed(star).collect()
     assert sum(sum(r[f"dow_{d}"] for d in range(1, 8)) for r in heat) == len(rows)
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark):
+    rows = [trip(pickup=datetime(2024, 3, 10, h, 50)) for h in (0, 1, 3, 4)] + [trip(pickup=datetime(2024, 1, 1, 0, 5))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([tuple(r) for r in reports.time_rollup(star_of(spark, rows)).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]

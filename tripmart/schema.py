@@ -246,3 +246,25 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
 )
 
 TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES}
+
+
+def schema_catalog(spark):
+    """The declared warehouse schema as a table: one row per column with its
+    type, comment, declared length, default, key and check membership."""
+    rows = []
+    for spec in WAREHOUSE_TABLES:
+        keys = {c for k in (spec.primary_key, *spec.unique_keys) for c in k}
+        checks = {rc.column: rc.name for rc in spec.checks}
+        refs = {fk.column: f"{fk.parent}.{fk.parent_column}" for fk in spec.foreign_keys}
+        for pos, c in enumerate(spec.columns, start=1):
+            rows.append((
+                spec.name, pos, c.name, c.dtype.simpleString(), c.comment or None, c.max_length,
+                None if c.default is None else str(c.default), c.name in spec.primary_key, c.name in keys,
+                checks.get(c.name), refs.get(c.name),
+            ))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, position int, column_name string, data_type string, comment string, "
+        "max_length int, default_value string, primary_key boolean, in_key boolean, check_name string, "
+        "references string",
+    )

@@ -2,7 +2,8 @@
 
 The fact is stored partitioned by ``pickup_month`` (``yyyymm``) so month
 slices prune files; the partition column is a storage detail and is not part
-of the fact's logical schema.
+of the fact's logical schema. Columns are written with their declared types
+and comments (kept in the Parquet footer's schema).
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ class WarehouseStore:
         The fact must carry its partition column as well.
         """
         spec = TABLES_BY_NAME[name]
-        cols = spec.column_names + list(spec.partition_by)
-        writer = df.select(*cols).write.mode("overwrite")
+        typed = [
+            F.col(c.name).cast(c.dtype).alias(c.name, metadata={"comment": c.comment} if c.comment else {})
+            for c in spec.columns
+        ]
+        writer = df.select(*typed, *spec.partition_by).write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
