@@ -18,8 +18,8 @@ same ids on every run over the same rows, whatever the partitioning:
 5. Each chunk is expanded back into its copies; id = bucket offset + position
    in bucket + copy number + 1.
 
-The order of ids is therefore (hash bucket of content and chunk, content,
-chunk, copy), a pure function of the rows: a rerun pairs ids and rows the same
+The order of ids is therefore (hash bucket, hash, content, chunk, copy),
+where the hash is of content and chunk: a pure function of the rows: a rerun pairs ids and rows the same
 way, and repeated rows get different ids (consecutive within a chunk; the
 chunks of a heavily repeated row spread over buckets, hence over tasks).
 """
@@ -103,10 +103,13 @@ def dense_ids(
             "__len",
             F.least(F.lit(chunk_rows).cast("bigint"), F.col("__copies") - F.col("__chunk") * F.lit(chunk_rows)),
         )
-        .withColumn("__bucket", F.pmod(F.xxhash64(*cols, "__chunk"), F.lit(buckets)))
+        .withColumn("__hash", F.xxhash64(*cols, "__chunk"))
+        .withColumn("__bucket", F.pmod(F.col("__hash"), F.lit(buckets)))
         .drop("__copies")
     )
-    in_bucket = Window.partitionBy("__bucket").orderBy(*cols, "__chunk").rowsBetween(
+    # The hash leads the order so the sort decides almost every comparison on
+    # one long; the content and chunk behind it keep the order total.
+    in_bucket = Window.partitionBy("__bucket").orderBy("__hash", *cols, "__chunk").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     positioned = chunked.withColumn("__end", F.sum("__len").over(in_bucket))
