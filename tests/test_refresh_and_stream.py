@@ -120,3 +120,18 @@ def test_stored_tables_keep_types_and_comments(spark, scratch):
     stored = spark.read.parquet(os.path.join(root, "dim_time")).schema
     assert stored["time_id"].metadata.get("comment", "").startswith("Surrogate key")
     assert stored["hour"].dataType.simpleString() == "smallint"
+
+
+def test_reports_agree_on_stored_and_built_stars(spark, scratch):
+    from tripmart.plans import reports
+    from tripmart.plans.star import build_star, open_star
+    from tripmart.sources.zones import read_zones
+
+    extra = [trip(pickup=datetime(2024, 3, 10, 1, 50), PULocationID=3, payment_type=2, tip_amount=None)]
+    sources, zones = _inputs(spark, os.path.join(scratch, "in"), extra_rows=extra)
+    root = os.path.join(scratch, "wh")
+    refresh(spark, sources, zones, root, os.path.join(scratch, "stage"))
+    stored = open_star(WarehouseStore(spark, root))
+    built = build_star(spark, cleaning.clean_trips(read_trips(spark, sources)), read_zones(spark, zones))
+    for name, report in reports.REPORTS + [("flows", reports.borough_flows), ("borough_month", reports.borough_month_change)]:
+        assert [tuple(r) for r in report(stored).collect()] == [tuple(r) for r in report(built).collect()], name

@@ -62,14 +62,16 @@ def start_clean_stream(
     output_dir: str,
     checkpoint_dir: str,
     pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 64,
     available_now: bool = True,
     cfg: CleaningConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     """Start the stream over files matching ``pattern`` in ``landing_dir``.
 
-    With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps watching the folder (every 30 seconds).
+    A micro-batch takes at most ``max_files_per_trigger`` new files (only
+    their names reach the driver). With ``available_now`` the query processes
+    every file present and stops; otherwise it keeps watching the folder
+    (every 30 seconds).
     """
     files = (
         spark.readStream.format("binaryFile")
