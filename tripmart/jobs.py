@@ -261,28 +261,37 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and loads
 
 
-def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.checks_of_type(star(spark, data_dir), "not_null", "column_name")
+def staged_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star built from the inputs, written once to a stable staging folder
+    under the checkpoint directory and read back. Checks that read the
+    numbered fact and the time dimension in several places then read small
+    written tables instead of recomputing them from the raw files."""
+    from tripmart.plans.warehouse import stage_star
 
+    stage = WarehouseStore(spark, f"{job_folder(spark, 'checks', data_dir)}/stage")
+    return stage_star(star(spark, data_dir), stage)
 
-def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.checks_of_type(star(spark, data_dir), "check", "check_name")
-
-
-def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.checks_of_type(star(spark, data_dir), "unique", "key_columns")
 
+def _check_job(kind: str, name_column: str, needs_ids: bool):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        s = staged_star(spark, data_dir) if needs_ids else star(spark, data_dir)
+        return validation.checks_of_type(s, kind, name_column)
 
-def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.checks_of_type(star(spark, data_dir), "foreign_key", "column_name")
+    job.__name__ = f"{kind}_check"
+    job.__doc__ = f"Violation counts of the warehouse's {kind} constraints, as the load would check them."
+    return job
 
 
-def type_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.checks_of_type(star(spark, data_dir), "type_limit", "column_name")
+not_null_check = _check_job("not_null", "column_name", needs_ids=True)
+range_check = _check_job("check", "check_name", needs_ids=False)
+unique_key_check = _check_job("unique", "key_columns", needs_ids=True)
+foreign_key_check = _check_job("foreign_key", "column_name", needs_ids=False)
+type_limit_check = _check_job("type_limit", "column_name", needs_ids=False)
 
 
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.warehouse_checks(star(spark, data_dir))
+    """All 80 constraint counts, as the refresh runs them before writing."""
+    return validation.warehouse_checks(staged_star(spark, data_dir))
 
 
 def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
