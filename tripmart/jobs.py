@@ -42,10 +42,12 @@ ZONE_TABLE = "zone_lookup"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def monthly_sources(data_dir: str) -> dict[str, str]:
+    """Source name to path of the three monthly trip files."""
     return {name: table_path(data_dir, name) for name in MONTHLY_TABLES}
 
 
@@ -59,18 +61,22 @@ def zone_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three monthly files as one raw trip table."""
     return read_trips(spark, monthly_sources(data_dir))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of the three monthly files."""
     return cleaning.clean_trips(raw_trips(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone list with missing spellings nulled."""
     return read_zones(spark, zone_path(spark, data_dir))
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star built lazily from the input tables."""
     raw = raw_trips(spark, data_dir)
     return build_star(spark, cleaning.clean_trips(raw), zones(spark, data_dir), row_estimate=raw.count)
 
@@ -99,6 +105,7 @@ def scan_projected_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip with ``trip_duration`` in fractional wall-clock minutes; nothing dropped."""
     return cleaning.with_duration(raw_trips(spark, data_dir))
 
 
@@ -121,6 +128,7 @@ keep_duration_range = _rule_job("duration_range")
 
 
 def fill_missing_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip with a null or NaN tip set to 0; other values unchanged."""
     return cleaning.fill_tip(raw_trips(spark, data_dir))
 
 
@@ -130,14 +138,17 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, kept and dropped rows and the percentage dropped per source file, plus a total row."""
     return cleaning.audit(raw_trips(spark, data_dir), MONTHLY_TABLES)
 
 
 def drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per source file by the first cleaning rule they fail, kept rows and filled tips."""
     return cleaning.drop_reasons(raw_trips(spark, data_dir), MONTHLY_TABLES)
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dropped raw trip with its duration and the first rule it fails."""
     return cleaning.rejected_trips(raw_trips(spark, data_dir))
 
 
@@ -179,26 +190,32 @@ def sink_clean_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup-location dimension: zone list rows, unknown names filled, fixed city."""
     return dimensions.dim_location(zones(spark, data_dir))
 
 
 def dropoff_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same location rows in the drop-off role."""
     return dimensions.dim_location(zones(spark, data_dir))
 
 
 def time_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct wall-clock (pickup_date, hour) pairs of clean trips."""
     return dimensions.time_grain(clean(spark, data_dir))
 
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour grain numbered 1..N in (pickup_date, hour) order."""
     return dimensions.time_keys(clean(spark, data_dir))
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly time dimension with calendar attributes and ordered ids."""
     return dimensions.dim_time(clean(spark, data_dir))
 
 
 def time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's pickup date, hour and time id; a missing hour fails the job."""
     c = clean(spark, data_dir)
     return facts.time_lookup(c, dimensions.dim_time(c))
 
@@ -209,6 +226,7 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trip_id`` and ``time_id`` of every fact row."""
     return star(spark, data_dir).fact_trip.select("trip_id", "time_id")
 
 
@@ -301,12 +319,14 @@ def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row comparing raw, clean and fact counts with the load's date and hour coverage."""
     raw = raw_trips(spark, data_dir)
     c = cleaning.clean_trips(raw)
     return reconciliation(raw, c, build_star(spark, c, zones(spark, data_dir)))
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the warehouse refreshed from ``data_dir`` is stored."""
     return f"{job_folder(spark, 'warehouse', data_dir)}/warehouse"
 
 
