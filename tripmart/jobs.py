@@ -354,7 +354,7 @@ def scan_warehouse_table(spark: SparkSession, data_dir: str, name: str = "fact_t
 
 def _report(builder):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return reports.contract_types(builder(star(spark, data_dir)))
+        return reports.published_types(builder(star(spark, data_dir)))
 
     job.__name__ = f"{builder.__name__}_report"
     job.__doc__ = builder.__doc__

@@ -12,7 +12,7 @@ group counts.
 
 Report functions return exact values (decimals rounded half away from zero,
 the dimension's integer types) in the report's row order; CSV export writes
-them as they are. :func:`contract_types` gives the published column types
+them as they are. :func:`published_types` gives the published column types
 (integers as bigint, decimals as double).
 """
 
@@ -281,7 +281,7 @@ REPORTS: list[tuple[str, Callable[[Star], DataFrame]]] = [
 ]
 
 
-def contract_types(df: DataFrame) -> DataFrame:
+def published_types(df: DataFrame) -> DataFrame:
     """Published column types: integer columns as bigint, decimals as double;
     dates, text and booleans unchanged. Row order is kept."""
     cols = []
