@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.embedding_dedup import embedding_components
 from tripmart.llm.language_id import fit_profiles
+from tripmart.llm.main_text import main_texts
+from tripmart.llm.ngram_scoring import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pseudonyms import pseudonymised
 from tripmart.llm.simhash_dedup import simhash_components
@@ -89,3 +91,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a 2048-token sequence."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_json())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_texts(read_table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    found = score_texts(read_table(spark, data_dir, "documents"), ~hash_part("doc_id", 10))
+    return found.select(F.col("id").alias("doc_id"), hash_part("id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

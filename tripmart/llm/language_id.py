@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,12 @@ class GramVectors:
         return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
+@cache
+def gram_vectors() -> GramVectors:
+    """The trigram vectors of this Python worker, kept from task to task."""
+    return GramVectors()
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """Prototype vectors, one row of ``matrix`` for each of ``names``."""
@@ -88,7 +95,7 @@ class LanguageProfiles:
 
         @arrow_udf("struct<lang string, score double>")
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            grams = GramVectors()
+            grams = gram_vectors()
             for texts in batches:
                 langs, scores = [], []
                 for value in texts:
@@ -122,7 +129,7 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, sums = GramVectors(), {}
+        grams, sums = gram_vectors(), {}
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
                 if (vector := grams.text_vector(text.as_py())) is not None:

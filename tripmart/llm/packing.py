@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,12 @@ class TokenBytes:
         return b"".join(map(self.known.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def token_bytes(tokenizer_json: str) -> TokenBytes:
+    """The tokenizer of this Python worker, kept from task to task."""
+    return TokenBytes(tokenizer_json)
+
+
 def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each text's ids and the end id,
     cut every ``max_tokens``."""
@@ -49,7 +56,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_i
     width = max_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenBytes(shared.value)
+        tokens = token_bytes(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
