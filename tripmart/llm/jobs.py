@@ -19,6 +19,7 @@ from tripmart.llm.main_text import main_texts
 from tripmart.llm.ngram_scoring import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pseudonyms import pseudonymised
+from tripmart.llm.repeated_passages import remove_repeated_passages
 from tripmart.llm.simhash_dedup import simhash_components
 from tripmart.llm.source_mixing import mix_sources
 from tripmart.llm.topk_search import quantised, top_inner_products
@@ -103,3 +104,13 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document, learned from nine tenths of them."""
     found = score_texts(read_table(spark, data_dir, "documents"), ~hash_part("doc_id", 10))
     return found.select(F.col("id").alias("doc_id"), hash_part("id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeated 200-byte passage takes from each document, and a
+    digest of what stays."""
+    found = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -3,6 +3,7 @@ rows that are handed to Python whole."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -81,3 +82,14 @@ def bucket_blocks(members: DataFrame, keys: list[str], member: str | Column, max
     )
     order = [*keys, "chunk_a", "chunk_b"]
     return blocks.repartition(*order).sortWithinPartitions(*order)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as compressed Parquet files in the session's
+    checkpoint folder: smaller than a checkpoint where the table is large."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        checkpointed(df.limit(0))
+    path = f"{context.getCheckpointDir()}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
