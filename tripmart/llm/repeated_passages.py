@@ -15,7 +15,7 @@ from tripmart.llm.runs import sorted_runs, stored
 
 BUFFER_BYTES = 1 << 20
 PIECE_BYTES = 1 << 23
-MAX_RUN = 2_000
+MAX_RUN = 20_000  # surroundings of up to 361 bytes, so about 7 MB in a task
 FULL, COMPARE, OPEN = 1, 2, 4
 
 
@@ -122,10 +122,12 @@ def repeated_suffixes(found: DataFrame) -> DataFrame:
     return marked.where(F.col("state") != OPEN).select(columns).unionByName(joined.select(columns))
 
 
-def _surroundings(texts: DataFrame, marked: DataFrame, window: int, single: bool) -> DataFrame:
-    """The bytes around marked suffixes: ``key, row, start, answer, bytes``, or, if
-    ``single``, one row per window with its hash as the key and no bytes."""
-    marks = marked.groupBy("row").agg(F.collect_list(F.struct("place", "key", "state")).alias("marks"))
+def _surroundings(texts: DataFrame, marked: DataFrame, window: int, max_run: int) -> DataFrame:
+    """The bytes around marked suffixes: ``key, row, start, answer, bytes``. Where a
+    key has more than ``max_run`` of them, one row per window instead, with the hash
+    of the window as the key and no bytes."""
+    single = (F.col("contexts") > max_run).alias("single")
+    marks = marked.groupBy("row").agg(F.collect_list(F.struct("place", "key", "state", single)).alias("marks"))
     names = ["key", "row", "start", "answer", "bytes"]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
 
@@ -138,7 +140,7 @@ def _surroundings(texts: DataFrame, marked: DataFrame, window: int, single: bool
                     for mark in marks.as_py():
                         low, more = mark["place"] >> 16, mark["place"] & 255
                         near, answer = data[low : low + more + window], not mark["state"] & FULL
-                        if not single:
+                        if not mark["single"]:
                             out.append((mark["key"], row, low, answer, near))
                             continue
                         at = np.arange(more + 1)
@@ -155,7 +157,7 @@ def partly_repeated(texts: DataFrame, marked: DataFrame, window: int, max_run: i
 
     A task holds the surroundings of one key, ``max_run`` at most. The windows of
     keys that have more are counted by their hashes instead."""
-    wanted = marked.where(F.col("state").bitwiseAND(COMPARE) > 0)
+    near = stored(_surroundings(texts, marked.where(F.col("state").bitwiseAND(COMPARE) > 0), window, max_run))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in sorted_runs(batches, ["key"]):
@@ -182,12 +184,9 @@ def partly_repeated(texts: DataFrame, marked: DataFrame, window: int, max_run: i
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["row", "start", "end"])
 
-    few = _surroundings(texts, wanted.where(F.col("contexts") <= max_run), window, single=False)
-    spans = few.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row long, start long, end long")
-    many = wanted.where(F.col("contexts") > max_run)
-    if many.isEmpty():
-        return spans
-    windows = stored(_surroundings(texts, many, window, single=True).drop("bytes"))
+    whole = near.where("bytes is not null").repartition("key").sortWithinPartitions("key")
+    spans = whole.mapInArrow(compare, "row long, start long, end long")
+    windows = near.where("bytes is null").drop("bytes")
     again = windows.groupBy("key").count().where("count > 1").select("key")
     return spans.unionByName(windows.where("answer").join(again, "key").select("row", "start", (F.col("start") + window).alias("end")))
 
