@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,30 +19,53 @@ from tripmart.llm.runs import checkpointed
 
 KNOWN_WORDS = 400_000
 SHARD_PIECES = 50_000
+WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")  # Latin letters stay single letters in any case
 ID_BYTES = 4
 
 
 class TokenBytes:
     """Token ids of texts as little-endian 32-bit numbers.
 
-    The tokenizer splits at white space, so the ids of a text are those of its
-    space-separated parts in a row; parts seen before are looked up."""
+    The tokenizer splits at white space and lower-cases, so the ids of a text are
+    those of its space-separated parts in a row; parts seen before are looked up. A
+    word with a stop or comma after it is put together from the two, and new words
+    are encoded in one go: the last token of each is marked as the end of a word."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would fight over it
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
-        parts = text.split(" ")
-        new = list({p for p in parts if p not in self.known})
-        if new:
+        parts = text.replace("\n", " ").split(" ")
+        if new := {p for p in parts if p not in self.known}:
             if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(parts))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+                self.known = {"": b""}
+                new = set(parts)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
+    def _learn(self, new: set[str]) -> None:
+        split, others = {}, []
+        for part in new:
+            if found := WORD.fullmatch(part):
+                split[part] = (found[1].lower(), found[2])
+            else:
+                others.append(part)
+        words = [w for w in {w for pair in split.values() for w in pair} if w not in self.known]
+        if words:
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+            data, ends = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * ID_BYTES
+            for word, start, end in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False):
+                self.known[word] = data[start:end]
+        for part, (word, tail) in split.items():
+            self.known[part] = self.known[word] + self.known[tail]
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def token_bytes(tokenizer_json: str) -> TokenBytes:
