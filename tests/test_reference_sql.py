@@ -33,31 +33,13 @@ CASES = [
     (jobs.time_lookup, R.TIME_LOOKUP_SQL),
     (jobs.warehouse_table_counts, R.TABLE_COUNTS_SQL),
     (jobs.load_reconciliation, R.RECONCILIATION_SQL),
-    (jobs.time_rollup_report, R.TIME_ROLLUP_SQL),
-    (jobs.revenue_rollup_report, R.REVENUE_ROLLUP_SQL),
-    (jobs.zone_drilldown_report, R.ZONE_DRILLDOWN_SQL),
-    (jobs.borough_duration_report, R.BOROUGH_DURATION_SQL),
-    (jobs.january_slice_report, R.JANUARY_SLICE_SQL),
-    (jobs.cash_slice_report, R.CASH_SLICE_SQL),
-    (jobs.hour_weekday_dice_report, R.HOUR_WEEKDAY_SQL),
-    (jobs.distance_payment_dice_report, R.DISTANCE_PAYMENT_SQL),
-    (jobs.top_zones_report, R.TOP_ZONES_SQL),
-    (jobs.tip_ranking_report, R.TIP_RANKING_SQL),
-    (jobs.peak_hours_report, R.PEAK_HOURS_SQL),
-    (jobs.vendor_month_change_report, R.VENDOR_MONTH_SQL),
     (jobs.borough_flows_report, R.BOROUGH_FLOWS_SQL),
-    (jobs.borough_month_change_report, R.BOROUGH_MONTH_SQL),
-    (jobs.monthly_revenue_feed, R.MONTHLY_REVENUE_FEED_SQL),
-    (jobs.hourly_demand_feed, R.HOURLY_DEMAND_FEED_SQL),
-    (jobs.demand_heatmap_feed, R.DEMAND_HEATMAP_FEED_SQL),
 ]
 
 WRITING_CASES = [
     (jobs.clean_monthly_trips, R.AUDIT_SQL),
     (jobs.sink_clean_parquet, R.CLEAN_TRIPS_SQL),
     (jobs.warehouse_refresh, R.TABLE_COUNTS_SQL),
-    (jobs.export_all_reports, R.REPORT_ROW_COUNTS_SQL),
-    (jobs.end_to_end_run, R.REPORT_ROW_COUNTS_SQL),
     (jobs.sink_table_append, R.APPEND_COUNTS_SQL),
     (jobs.stream_clean_trips, R.CLEAN_TRIPS_SQL),
 ]

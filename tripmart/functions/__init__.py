@@ -6,7 +6,6 @@ from tripmart.functions.numeric import (
     exact_mean,
     is_missing,
     is_present,
-    round_half_up,
     rounded_quotient,
     to_fixed,
 )
@@ -30,7 +29,6 @@ __all__ = [
     "null_if_missing_token",
     "pickup_date",
     "pickup_hour",
-    "round_half_up",
     "rounded_quotient",
     "to_fixed",
 ]

@@ -35,11 +35,6 @@ def to_fixed(c: str | Column, precision: int, scale: int) -> Column:
     return _col(c).try_cast(T.DecimalType(precision, scale))
 
 
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """``ROUND(x, scale)`` half away from zero (Spark's ``round``, not ``bround``)."""
-    return F.round(_col(c), scale)
-
-
 def rounded_quotient(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, exactly.
 

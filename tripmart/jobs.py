@@ -11,15 +11,16 @@ wrote or counted.
 
 from __future__ import annotations
 
-import dataclasses
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.plans import cleaning, dimensions, facts, reports, validation
-from tripmart.plans.conform import defaults_report
+from tripmart.plans.conform import conform
 from tripmart.plans.star import Star, build_star, open_star
-from tripmart.plans.warehouse import reconciliation, refresh, table_counts
+from tripmart.plans.warehouse import reconciliation, refresh, stage_star, table_counts
 from tripmart.schema import (
     CLEAN_TRIP_COLUMNS,
     DIM_PICKUP_LOCATION,
@@ -28,7 +29,7 @@ from tripmart.schema import (
     SOURCE_COLUMN,
 )
 from tripmart.session import checkpoint_root, job_folder
-from tripmart.sources.files import path_exists
+from tripmart.sources.files import path_exists, remove_own
 from tripmart.sources.sinks import append_rows, read_clean_trips, write_clean_trips, write_single_csv
 from tripmart.sources.trips import read_trips, require_paths
 from tripmart.sources.warehouse import WarehouseStore
@@ -77,8 +78,7 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star(spark: SparkSession, data_dir: str) -> Star:
     """The star built lazily from the input tables."""
-    raw = raw_trips(spark, data_dir)
-    return build_star(spark, cleaning.clean_trips(raw), zones(spark, data_dir), row_estimate=raw.count)
+    return build_star(spark, clean(spark, data_dir), zones(spark, data_dir))
 
 
 # ---------------------------------------------------------------- scans
@@ -230,14 +230,21 @@ def trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return star(spark, data_dir).fact_trip.select("trip_id", "time_id")
 
 
+def conformed_trips(raw: DataFrame, zone_rows: DataFrame) -> DataFrame:
+    """Every raw trip with its pickup location, as the warehouse declares them. A
+    column that a source omits takes its declared default: the zone list has no
+    city, and trips without a tip column get tip 0. A null in a column that the
+    source has stays null, for the checks to report."""
+    trips = facts.narrow(facts.fact_source(cleaning.with_duration(raw))).drop(facts.PARTITION_COLUMN)
+    places = conform(dimensions.location_rows(zone_rows), DIM_PICKUP_LOCATION)
+    named = places.select(F.col("location_id").alias("pickup_location_id"), F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"), "city")
+    return trips.join(named, "pickup_location_id", "left")
+
+
 def conform_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How declared defaults fill columns the sources omit: per table and
-    column, whether the source has it, the default applied, rows and nulls."""
-    s = star(spark, data_dir)
-    fact_spec = dataclasses.replace(FACT_TRIP, columns=tuple(c for c in FACT_TRIP.columns if c.name != "trip_id"))
-    loc = defaults_report(dimensions.location_rows(zones(spark, data_dir)), DIM_PICKUP_LOCATION)
-    fact = defaults_report(facts.fact_source(s.clean, s.dim_time).drop(facts.PARTITION_COLUMN), fact_spec)
-    return loc.unionByName(fact)
+    """Raw trips and their pickup locations with declared defaults in place of
+    columns that the sources omit."""
+    return conformed_trips(raw_trips(spark, data_dir), zones(spark, data_dir))
 
 
 def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,21 +286,24 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and loads
 
 
-def staged_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star built from the inputs, written once to a stable staging folder
-    under the checkpoint directory and read back. Checks that read the
-    numbered fact and the time dimension in several places then read small
-    written tables instead of recomputing them from the raw files."""
-    from tripmart.plans.warehouse import stage_star
+def counted_on_stage(spark: SparkSession, data_dir: str, checks: Callable[[Star], DataFrame]) -> DataFrame:
+    """The violation counts (a row per constraint) of the star built from the inputs.
 
-    stage = WarehouseStore(spark, f"{job_folder(spark, 'checks', data_dir)}/stage")
-    return stage_star(star(spark, data_dir), stage)
+    The star is written once to a folder of its own under the checkpoint directory,
+    so that the checks, which read the numbered fact and the time dimension in
+    several places, do not recompute them. The folder is gone when this returns."""
+    path = f"{job_folder(spark, 'checks', data_dir)}/stage-{uuid.uuid4().hex}"
+    try:
+        counts = checks(stage_star(star(spark, data_dir), WarehouseStore(spark, path)))
+        return spark.createDataFrame(counts.collect(), counts.schema)
+    finally:
+        remove_own(spark, path)
 
 
 def _check_job(kind: str, name_column: str, needs_ids: bool):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        s = staged_star(spark, data_dir) if needs_ids else star(spark, data_dir)
-        return validation.checks_of_type(s, kind, name_column)
+        checks = lambda s: validation.checks_of_type(s, kind, name_column)
+        return counted_on_stage(spark, data_dir, checks) if needs_ids else checks(star(spark, data_dir))
 
     job.__name__ = f"{kind}_check"
     job.__doc__ = f"Violation counts of the warehouse's {kind} constraints, as the load would check them."
@@ -309,7 +319,7 @@ type_limit_check = _check_job("type_limit", "column_name", needs_ids=False)
 
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 80 constraint counts, as the refresh runs them before writing."""
-    return validation.warehouse_checks(staged_star(spark, data_dir))
+    return counted_on_stage(spark, data_dir, validation.warehouse_checks)
 
 
 def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +383,7 @@ top_zones_report = _report(reports.top_zones)
 tip_ranking_report = _report(reports.tip_ranking)
 peak_hours_report = _report(reports.peak_hours)
 vendor_month_change_report = _report(reports.vendor_month_change)
+airport_share_report = _report(reports.airport_share)
 borough_flows_report = _report(reports.borough_flows)
 borough_month_change_report = _report(reports.borough_month_change)
 monthly_revenue_feed = _report(reports.monthly_revenue_feed)
@@ -412,9 +423,7 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each month's fact rows (no trip id) to one new table in turn and
-    report the rows each append added."""
-    import uuid
-
+    report the rows each append added. The table goes once its rows are counted."""
     root = f"{job_folder(spark, 'append', data_dir)}/{uuid.uuid4().hex}"
     c = clean(spark, data_dir)
     time_store = WarehouseStore(spark, root)
@@ -422,9 +431,12 @@ def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_time = time_store.read("dim_time")
     table = f"{root}/fact_rows"
     rows = []
-    for source in MONTHLY_TABLES:
-        batch = facts.fact_rows(c.filter(F.col(SOURCE_COLUMN) == F.lit(source)), dim_time)
-        rows.append((source, append_rows(batch.select(*facts.FACT_CONTENT), table)))
+    try:
+        for source in MONTHLY_TABLES:
+            batch = facts.fact_rows(c.filter(F.col(SOURCE_COLUMN) == F.lit(source)), dim_time)
+            rows.append((source, append_rows(batch.select(*facts.FACT_CONTENT), table)))
+    finally:
+        remove_own(spark, root)
     return spark.createDataFrame(rows, f"{SOURCE_COLUMN} string, rows_appended bigint")
 
 

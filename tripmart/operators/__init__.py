@@ -21,7 +21,7 @@ from tripmart.operators.measures import (
 )
 from tripmart.operators.ranking import change_from_previous, rank_desc, top_k
 from tripmart.operators.rollup import labelled_rollup
-from tripmart.operators.rules import Rule, first_failure, keep_rows, passes, passes_all, rejected_rows
+from tripmart.operators.rules import Rule, first_failure, keep_rows, passes, passes_all
 
 __all__ = [
     "CHECK_COLUMNS",
@@ -46,7 +46,6 @@ __all__ = [
     "passes_all",
     "rank_desc",
     "reference_counts",
-    "rejected_rows",
     "row_check_counts",
     "sequential_ids",
     "top_k",

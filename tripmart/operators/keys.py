@@ -32,6 +32,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A trillion rows leave about 15 million to a bucket, which one task can sort.
+ID_BUCKETS = 1 << 16
+
+
 def sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str) -> DataFrame:
     """Number the rows of a small table 1 to N in ``order_by`` order.
 
@@ -42,19 +46,6 @@ def sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str) -> DataF
     return df.select(F.row_number().over(w).cast("bigint").alias(id_col), *df.columns)
 
 
-def bucket_count_for(rows: int, rows_per_bucket: int = 1 << 20, low: int = 1 << 10, high: int = 1 << 22) -> int:
-    """A power-of-two bucket count giving about ``rows_per_bucket`` rows per
-    bucket for ``rows`` input rows, within ``[low, high]``. The row count is a
-    property of the input, so the ids stay repeatable; small inputs get few
-    buckets (a small offsets table), large ones enough to keep each bucket's
-    window small."""
-    want = max(1, -(-int(rows) // rows_per_bucket))
-    n = 1
-    while n < want:
-        n <<= 1
-    return max(low, min(high, n))
-
-
 def bucket_offsets(sizes: DataFrame, bucket: str, size: str, offset: str, fan_out: int = 1024) -> DataFrame:
     """Exclusive running sums of ``size`` in ``bucket`` order, in two levels so
     no task orders more than about ``fan_out`` groups of buckets: buckets are
@@ -76,7 +67,7 @@ def dense_ids(
     df: DataFrame,
     id_col: str,
     order_cols: Sequence[str] | None = None,
-    buckets: int = 1 << 16,
+    buckets: int = ID_BUCKETS,
     chunk_rows: int = 1 << 20,
 ) -> DataFrame:
     """``df`` with ``id_col`` holding each value 1..N exactly once.
@@ -84,8 +75,8 @@ def dense_ids(
     ``order_cols`` (default: all columns) identify a row; rows equal on them
     are copies and get distinct ids. The output has ``id_col`` followed by
     ``order_cols``; other columns are dropped, so pass the full row content.
-    Size ``buckets`` with :func:`bucket_count_for`; a different count gives a
-    different (equally valid) numbering.
+    The bucket count is part of the numbering: rows keep their ids only as long
+    as every caller uses the same ``buckets``, so it never follows the input's size.
     """
     cols = list(order_cols or df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))

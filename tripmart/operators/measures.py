@@ -97,8 +97,9 @@ class Mean(Measure):
 @dataclass
 class MeanRatio(Measure):
     """Mean over rows of ``numerator / denominator`` times ``factor``; rows
-    whose denominator is 0 or null are left out. ``unrounded()`` gives the
-    mean before rounding, for ranking."""
+    whose denominator is 0 or null are left out. ``ranked()`` gives the mean for
+    ranking: ratios carry 17 decimals and their mean keeps 12, so that means which
+    differ only by the rounding of their ratios are equal."""
 
     name: str
     numerator: str
@@ -107,13 +108,16 @@ class MeanRatio(Measure):
     scale: int = 2
 
     def parts(self):
-        ratio = F.col(self.numerator) / F.nullif(F.col(self.denominator), F.lit(0))
+        ratio = F.col(self.numerator).cast("decimal(14,6)") / F.nullif(F.col(self.denominator), F.lit(0))
         return {"s": F.sum(ratio), "c": F.count(ratio)}
 
     def unrounded(self) -> Column:
         c = self.part("c")
         return self.part("s") / F.when(c != 0, c.cast("decimal(20,0)"))
 
+    def ranked(self) -> Column:
+        return F.round(self.unrounded(), 12)
+
     def final(self):
         return F.round(self.unrounded() * F.lit(self.factor), self.scale).alias(self.name)
 

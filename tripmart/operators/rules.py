@@ -44,10 +44,8 @@ def first_failure(rules: Sequence[Rule]) -> Column:
 
 
 def keep_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows passing every rule, columns unchanged."""
-    return df.filter(passes_all(rules))
-
-
-def rejected_rows(df: DataFrame, rules: Sequence[Rule], reason_col: str = "reason") -> DataFrame:
-    """Rows failing at least one rule, with the first failed rule's name."""
-    return df.withColumn(reason_col, first_failure(rules)).filter(F.col(reason_col).isNotNull())
+    """Rows passing every rule, columns unchanged. A filter drops nulls by itself,
+    so the bare predicates can go down into the file scan."""
+    for r in rules:
+        df = df.filter(r.keep)
+    return df

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numeric import is_missing, is_present, rounded_quotient
 from tripmart.functions.timeparts import duration_minutes
-from tripmart.operators.rules import Rule, first_failure, passes_all
+from tripmart.operators.rules import Rule, first_failure, keep_rows, passes_all
 from tripmart.schema import CLEAN_TRIP_COLUMNS, DURATION_COLUMN, SOURCE_COLUMN
 
 # Pickup window of the warehouse: the first quarter of 2024, end exclusive.
@@ -127,13 +127,13 @@ def keep_by_rule(raw: DataFrame, name: str, cfg: CleaningConfig = DEFAULT_CONFIG
     """Raw rows passing one named rule, columns unchanged."""
     rule = rule_named(name, cfg)
     if name == "duration_range":
-        return with_duration(raw).filter(passes_all([rule]))
-    return raw.filter(passes_all([rule]))
+        return keep_rows(with_duration(raw), [rule])
+    return keep_rows(raw, [rule])
 
 
 def clean_trips(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows passing every rule, with duration derived and tips filled."""
-    return fill_tip(with_duration(raw).filter(passes_all(cleaning_rules(cfg)))).select(*CLEAN_TRIP_COLUMNS)
+    return fill_tip(keep_rows(with_duration(raw), cleaning_rules(cfg))).select(*CLEAN_TRIP_COLUMNS)
 
 
 def rejected_trips(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -35,29 +35,3 @@ def conform_columns(df: DataFrame, spec: TableSpec, cast: bool = True, skip: tup
             raise ValueError(f"{spec.name}: column {c.name!r} is missing and has no default")
         cols.append((value.cast(c.dtype) if cast else value).alias(c.name))
     return cols
-
-
-def defaults_report(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """How each declared column of ``spec`` is filled from ``df``: whether the
-    source has it, the default used when it does not, and after conforming the
-    number of rows and of nulls (violations a default never hides)."""
-    conformed = conform(df, spec, cast=False)
-    present = set(df.columns)
-    counts = conformed.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c.name).isNull()).alias(f"__n{i}") for i, c in enumerate(spec.columns)],
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c.name).alias("column_name"),
-                F.lit(c.name in present).alias("in_source"),
-                F.lit(None if c.default is None else str(c.default)).cast("string").alias("default_value"),
-                F.lit(c.name not in present).alias("default_applied"),
-                F.col("__rows").cast("bigint").alias("rows"),
-                F.col(f"__n{i}").cast("bigint").alias("null_values"),
-            )
-            for i, c in enumerate(spec.columns)
-        ]
-    )
-    return counts.select(F.lit(spec.name).alias("table_name"), F.inline(entries))

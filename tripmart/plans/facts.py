@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numeric import to_fixed
 from tripmart.functions.timeparts import pickup_date, pickup_hour
-from tripmart.operators.keys import bucket_count_for, dense_ids
+from tripmart.operators.keys import dense_ids
 from tripmart.plans.conform import conform_columns
 from tripmart.schema import FACT_TRIP, SOURCE_COLUMN
 
@@ -120,18 +120,13 @@ def fact_rows(clean: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
     return narrow(fact_source(clean, dim_time))
 
 
-def number_trips(rows: DataFrame, row_estimate: int | None = None) -> DataFrame:
-    """Fact rows with a dense, repeatable ``trip_id`` from 1 to N.
-
-    ``row_estimate`` (the raw row count of the input files, read from Parquet
-    metadata) sizes the numbering's hash buckets; it must be the same on a
-    rerun for the same pairing of ids and rows, which holds for the same input.
-    """
-    buckets = bucket_count_for(row_estimate) if row_estimate is not None else 1 << 16
-    numbered = dense_ids(rows, "trip_id", order_cols=[*FACT_CONTENT, PARTITION_COLUMN], buckets=buckets)
+def number_trips(rows: DataFrame) -> DataFrame:
+    """Fact rows with a dense ``trip_id`` from 1 to N. The same rows get the same
+    ids in every job."""
+    numbered = dense_ids(rows, "trip_id", order_cols=[*FACT_CONTENT, PARTITION_COLUMN])
     return numbered.select(*FACT_TRIP.column_names, PARTITION_COLUMN)
 
 
-def fact_trip(clean: DataFrame, dim_time: DataFrame, row_estimate: int | None = None) -> DataFrame:
+def fact_trip(clean: DataFrame, dim_time: DataFrame) -> DataFrame:
     """The trip fact with ``trip_id`` (and the ``pickup_month`` partition column)."""
-    return number_trips(fact_rows(clean, dim_time), row_estimate)
+    return number_trips(fact_rows(clean, dim_time))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.bands import DISTANCE_EDGES, DISTANCE_LABELS, band_label, band_ordinal
+from tripmart.functions.numeric import rounded_quotient
 from tripmart.operators.measures import (
     Count,
     Mean,
@@ -165,15 +166,17 @@ def tip_ranking(star: Star) -> DataFrame:
         "payment_type",
         "payment_category",
         *[x.final() for x in m],
-        rank_desc(ratio.unrounded()).alias("tip_percentage_rank"),
+        rank_desc(ratio.ranked()).alias("tip_percentage_rank"),
     )
     return out.orderBy("tip_percentage_rank", "payment_type")
 
 
 def peak_hours(star: Star) -> DataFrame:
     """Every hour ranked by trips within each pickup borough."""
-    joined = star.attach_time(star.fact, ["hour"]).join(_pickup_locations(star, "borough"), "pickup_location_id")
-    counts = joined.groupBy("borough", "hour").agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"))
+    m = [Count("trip_count")]
+    hourly = partial_aggregate(star.attach_time(star.fact, ["hour"]), ["hour", "pickup_location_id"], m)
+    joined = hourly.join(_pickup_locations(star, "borough"), "pickup_location_id")
+    counts = finalize(merge_aggregate(joined, ["borough", "hour"], m), ["borough", "hour"], m)
     ranked = counts.withColumn("borough_hour_rank", rank_desc("trip_count", ["borough"]))
     return ranked.orderBy("borough", "borough_hour_rank", "hour")
 
@@ -183,8 +186,9 @@ def vendor_month_change(star: Star) -> DataFrame:
     with trips, and its rank among vendors in the month."""
     m = [Count("trip_count"), Sum("total_revenue", "total_amount")]
     vendors = F.broadcast(star.dim_service.select("service_id", "vendor_name"))
-    joined = star.attach_time(star.fact, ["month"]).join(vendors, "service_id")
-    merged = finalize(partial_aggregate(joined, ["vendor_name", "month"], m), ["vendor_name", "month"], m)
+    monthly = partial_aggregate(star.attach_time(star.fact, ["month"]), ["month", "service_id"], m)
+    joined = monthly.join(vendors, "service_id")
+    merged = finalize(merge_aggregate(joined, ["vendor_name", "month"], m), ["vendor_name", "month"], m)
     out = merged.select(
         "vendor_name",
         "month",
@@ -196,6 +200,34 @@ def vendor_month_change(star: Star) -> DataFrame:
     return out.orderBy("vendor_name", "month")
 
 
+def airport_share(star: Star) -> DataFrame:
+    """Per day, the trips and revenue that start at an airport zone (its name holds
+    ``Airport``) and their shares of all trips and revenue in percent."""
+    m = [Count("trip_count"), Sum("total_revenue", "total_amount")]
+    daily = partial_aggregate(star.attach_time(star.fact, ["pickup_date"]), ["pickup_date", "pickup_location_id"], m)
+    at_airport = F.col("zone").contains("Airport").alias("at_airport")
+    joined = daily.join(_pickup_locations(star, at_airport), "pickup_location_id")
+    both = finalize(merge_aggregate(joined, ["pickup_date", "at_airport"], m), ["pickup_date", "at_airport"], m)
+    of_airport = lambda c: F.sum(F.when(F.col("at_airport"), F.col(c)).otherwise(0))
+    sums = both.groupBy("pickup_date").agg(
+        F.sum("trip_count").alias("trip_count"),
+        of_airport("trip_count").alias("airport_trips"),
+        F.sum("total_revenue").alias("total_revenue"),
+        of_airport("total_revenue").alias("airport_revenue"),
+    )
+    # A quotient of whole numbers: revenue counts in cents.
+    share = lambda part, whole: rounded_quotient(F.col(part).cast("decimal(25,2)") * 10_000, F.col(whole) * 100, 2)
+    return sums.select(
+        "pickup_date",
+        "trip_count",
+        "airport_trips",
+        share("airport_trips", "trip_count").alias("trip_share_pct"),
+        "total_revenue",
+        "airport_revenue",
+        share("airport_revenue", "total_revenue").alias("revenue_share_pct"),
+    ).orderBy("pickup_date")
+
+
 def borough_flows(star: Star) -> DataFrame:
     """Trips, revenue, average distance and duration between each pickup
     borough and drop-off borough (the drop-off role of the zone dimension).

@@ -57,8 +57,7 @@ def stage_star(star: Star, stage: WarehouseStore) -> Star:
     for name in ("dim_payment", "dim_service", "dim_pickup_location", "dim_dropoff_location", "dim_time"):
         stage.write(name, getattr(star, name))
     staged_time = stage.read("dim_time")
-    estimate = star.row_estimate() if star.row_estimate else None
-    numbered = number_trips(narrow(fact_source(star.clean, staged_time)), estimate)
+    numbered = number_trips(narrow(fact_source(star.clean, staged_time)))
     stage.write("fact_trip", numbered.sortWithinPartitions(PARTITION_COLUMN, "time_id"))
     fact = stage.read("fact_trip", with_partition_columns=True)
     return Star(
@@ -91,12 +90,9 @@ def refresh(
     """
     require_paths(spark, [*trip_sources.values(), zone_path])
     if clean is None:
-        raw = read_trips(spark, trip_sources)
-        clean, estimate = clean_trips(raw, cfg), raw.count
-    else:
-        estimate = clean.count
+        clean = clean_trips(read_trips(spark, trip_sources), cfg)
     zones = read_zones(spark, zone_path)
-    star = build_star(spark, clean, zones, cfg, row_estimate=estimate)
+    star = build_star(spark, clean, zones)
     stage_path = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
     stage = WarehouseStore(spark, stage_path)
     try:

@@ -1,7 +1,6 @@
 """Readers and writers."""
 
 from tripmart.sources.sinks import (
-    CSV_OPTIONS,
     append_rows,
     read_clean_trips,
     write_clean_trips,
@@ -12,7 +11,6 @@ from tripmart.sources.warehouse import WarehouseStore
 from tripmart.sources.zones import read_zones
 
 __all__ = [
-    "CSV_OPTIONS",
     "WarehouseStore",
     "append_rows",
     "conform_trips",

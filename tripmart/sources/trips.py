@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schema import RAW_TRIP_FIELDS, SOURCE_COLUMN
@@ -45,7 +45,7 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
         spark.read.format("binaryFile").load(paths)
 
 
-def conform_trips(df: DataFrame, source: str) -> DataFrame:
+def conform_trips(df: DataFrame, source: str | Column) -> DataFrame:
     """Conform one file's rows to the raw trip schema and tag them with ``source``.
 
     Columns are matched case-insensitively; a column the file lacks becomes
@@ -53,7 +53,7 @@ def conform_trips(df: DataFrame, source: str) -> DataFrame:
     double). NaN stays NaN and timestamps stay wall-clock values.
     """
     by_lower = {c.lower(): c for c in df.columns}
-    cols = [F.lit(source).alias(SOURCE_COLUMN)]
+    cols = [(F.lit(source) if isinstance(source, str) else source).alias(SOURCE_COLUMN)]
     for name, dtype in RAW_TRIP_FIELDS:
         src = by_lower.get(name.lower())
         value = F.lit(None) if src is None else F.col(f"`{src}`")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.schema import TABLES_BY_NAME, WAREHOUSE_TABLES, TableSpec
 
@@ -45,7 +46,9 @@ class WarehouseStore:
         """Every stored row of table ``name`` with the table's declared columns
         and types (plus the storage partition column when asked)."""
         spec: TableSpec = TABLES_BY_NAME[name]
-        df = self.spark.read.parquet(self.path(name))
+        fields = [T.StructField(c.name, c.dtype, True, {"comment": c.comment} if c.comment else {}) for c in spec.columns]
+        fields += [T.StructField(p, T.IntegerType()) for p in spec.partition_by]
+        df = self.spark.read.schema(T.StructType(fields)).parquet(self.path(name))
         cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
         if with_partition_columns:
             cols += [F.col(p) for p in spec.partition_by]

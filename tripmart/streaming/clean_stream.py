@@ -17,13 +17,16 @@ or written twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.plans.cleaning import DEFAULT_CONFIG, CleaningConfig, clean_trips
-from tripmart.schema import CLEAN_TRIP_COLUMNS, SOURCE_COLUMN
-from tripmart.sources.trips import read_trip_file, source_name
+from tripmart.schema import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, SOURCE_COLUMN
+from tripmart.sources.trips import conform_trips, source_name
 
 BATCH_COLUMN = "batch_id"
 
@@ -31,6 +34,25 @@ BATCH_COLUMN = "batch_id"
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def read_arrived(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Raw trips of the listed files, one scan for all files of one schema. The
+    files of one source share their schema, so it is read once per source."""
+    by_source: dict[str, list[str]] = {}
+    for path in paths:
+        by_source.setdefault(source_name(path), []).append(path)
+    by_schema: dict[str, list[str]] = {}
+    for files in by_source.values():
+        by_schema.setdefault(spark.read.parquet(files[0]).schema.json(), []).extend(files)
+    names = F.create_map(*(F.lit(x) for source, files in by_source.items() for f in files for x in (f.rsplit("/", 2)[-2] + "/" + f.rsplit("/", 1)[-1], source)))
+    raw: DataFrame | None = None
+    for schema, files in by_schema.items():
+        found = spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*files)
+        place = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -2, 2), "/")
+        part = conform_trips(found.withColumn("arrived_as", names[F.url_decode(place)]), F.col("arrived_as"))
+        raw = part if raw is None else raw.unionByName(part)
+    return raw
+
+
 def clean_batch_writer(output_dir: str, cfg: CleaningConfig = DEFAULT_CONFIG):
     """The ``foreachBatch`` function: clean the batch's new files and write them."""
 
@@ -41,10 +63,7 @@ def clean_batch_writer(output_dir: str, cfg: CleaningConfig = DEFAULT_CONFIG):
         paths = sorted(r.path for r in files.select("path").collect())
         if not paths:
             return
-        frames = [read_trip_file(spark, p, source_name(p)) for p in paths]
-        raw = frames[0]
-        for f in frames[1:]:
-            raw = raw.unionByName(f)
+        raw = read_arrived(spark, paths)
         out = clean_trips(raw, cfg).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         (
             out.write.mode("overwrite")
@@ -102,4 +121,5 @@ def run_clean_stream(
 
 def clean_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Everything the stream has written, as clean trips."""
-    return spark.read.parquet(output_dir).select(*CLEAN_TRIP_COLUMNS)
+    written = T.StructType([*CLEAN_TRIP_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(written).parquet(output_dir).select(*CLEAN_TRIP_COLUMNS)
