@@ -16,6 +16,7 @@ from tripmart.llm.runs import checkpointed, sorted_runs
 WORD, PAIR = 0, 1
 END = xxh64_intdigest(b" end of text")  # no word holds a blank
 SLAB_TOKENS = 2_000_000
+SCORED_ROWS = 400  # texts that are scored together, which bounds a task's memory
 CHARS_PER_BUCKET = 16_000_000
 BITS_PER_ENTRY = 12
 PROBES = 6
@@ -229,10 +230,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, exact, filters = shared.value
-        for batch in batches:
-            texts = [text_words(t.as_py()) for t in batch.column(1)]
-            if not texts:
-                continue
+        parts = (batch.slice(start, SCORED_ROWS) for batch in batches for start in range(0, batch.num_rows, SCORED_ROWS))
+        for part in parts:
+            texts = [text_words(t.as_py()) for t in part.column(1)]
             tokens = np.concatenate(texts)
             doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
             distinct_words, word_at = np.unique(tokens, return_inverse=True)
@@ -252,7 +252,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             ends = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=size))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    part.column(0),
                     pa.array(np.bincount(doc, minlength=size)),
                     pa.array(np.bincount(doc[~rare], minlength=size)),
                     pa.array(np.bincount(doc, log_count[word_at], size)),
