@@ -73,7 +73,10 @@ def suffixes(texts: DataFrame, window: int) -> DataFrame:
 
 def _classify(table: pa.Table, edge_runs: tuple[bool, bool]) -> pa.RecordBatch:
     """Mark the suffixes of a sorted stretch that share their key with another one.
-    Runs that touch an end of the partition may go on in the next one: open."""
+
+    A run that touches an end of the partition may go on in the next one. Copies
+    found here are final there too; the first suffix of each context stays open, and
+    its last column holds the number of its copies here."""
     key, context = table.column("key").to_numpy(), table.column("context").to_numpy()
     new_key = np.concatenate([[True], key[1:] != key[:-1]])
     new_context = new_key | np.concatenate([[True], context[1:] != context[:-1]])
@@ -81,10 +84,9 @@ def _classify(table: pa.Table, edge_runs: tuple[bool, bool]) -> pa.RecordBatch:
     contexts = np.bincount(run[new_context])[run]
     copies = np.bincount(group)[group]
     state = np.where(copies > 1, FULL, 0) | np.where((contexts > 1) & new_context, COMPARE, 0)
-    if edge_runs[0]:
-        state[run == 0] = OPEN
-    if edge_runs[1]:
-        state[run == run[-1]] = OPEN
+    edge = new_context & ((run == 0) & edge_runs[0] | (run == run[-1]) & edge_runs[1])
+    state = np.where(edge, OPEN, state)
+    contexts = np.where(edge, copies, contexts)
     keep = np.flatnonzero(state)
     kept = table.take(pa.array(keep)).combine_chunks()
     columns = [kept.column(c).combine_chunks() for c in ("key", "context", "row", "place")]
@@ -113,8 +115,8 @@ def repeated_suffixes(found: DataFrame) -> DataFrame:
     order = ["key", "context", "row", "place"]
     schema = "key long, context long, row long, place long, state int, contexts long"
     marked = stored(found.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(read, schema))
-    border = marked.where(F.col("state") == OPEN).drop("state", "contexts")
-    groups = border.groupBy("key", "context").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("first"))
+    border = marked.where(F.col("state") == OPEN).drop("state").withColumnRenamed("contexts", "here")
+    groups = border.groupBy("key", "context").agg(F.sum("here").alias("copies"), F.min(F.struct("row", "place")).alias("first"))
     runs = groups.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"))
     state = F.when(F.col("copies") > 1, FULL).otherwise(0) + F.when((F.col("contexts") > 1) & (F.col("first") == F.struct("row", "place")), COMPARE).otherwise(0)
     joined = border.join(groups.join(runs, "key"), ["key", "context"]).withColumn("state", state).where("state > 0")
