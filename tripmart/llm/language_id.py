@@ -113,20 +113,25 @@ class LanguageProfiles:
         return nearest.asNondeterministic()(text.cast("string"))  # computed once, also where a filter reads it
 
 
-def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", training_rows: int = TRAINING_ROWS) -> LanguageProfiles:
+def fit_profiles(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", training_rows: int = TRAINING_ROWS
+) -> LanguageProfiles:
     """Learn one prototype per language from labelled texts.
 
     A prototype bundles the unit vectors of about ``training_rows`` texts of its
-    language (all, if it has fewer), drawn by hash over the whole table; that
-    bound is what keeps training cheap at any size. Rows with a null label or text
+    language (all, if it has fewer), drawn by a hash of id and text over the whole
+    table, so that a text of many copies is drawn in proportion; that bound is what
+    keeps training cheap at any size. Rows with a null label or text
     are not used. No labelled row gives profiles that call everything ``und``.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col, text_col).alias("drawn")
+    )
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return LanguageProfiles((), np.zeros((0, DIMENSIONS), dtype=np.float32))
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, training_rows / n)))), F.col("lang"))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = rows.where(F.pmod("drawn", F.lit(1_000_000_000)) < share * 1_000_000_000).select("lang", "text")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, sums = gram_vectors(), {}
