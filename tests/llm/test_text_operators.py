@@ -130,6 +130,10 @@ def test_pseudonyms(spark):
         assert private not in new
     moved = new.split("card ")[1][:16]
     assert luhn_digit(moved[:-1]) == moved[-1] and pseudonymise(f"x {card} y", b"key")[0] == f"x {moved} y"
+    for before, after in (("", " 10.0.200.7"), ("", " 12 times"), ("", " 1998"), ("2023 ", " 33"), ("2001-02-28 ", "")):
+        for value in ("+1 (555) 010-9999", "+44 20 7946 0958" if not after else "+1-555-010-9999", card, " ".join(card[i : i + 4] for i in range(0, 16, 4))):
+            alone = pseudonymise(value, b"key")[0]
+            assert alone != value and alone in pseudonymise(f"{before}{value}{after}", b"key")[0]
     frame = docs(spark, ODD)
     assert [r.p.text for r in frame.select(pseudonymised(frame.text, "key").alias("p")).collect()] == ODD
 

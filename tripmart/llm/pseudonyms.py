@@ -110,9 +110,12 @@ def _date(match: re.Match, key: bytes) -> str | None:
 
 
 def _phone(match: re.Match, key: bytes) -> str | None:
-    if not 7 <= sum(c.isdigit() for c in match["number"]) <= 13:
+    number = match["number"]
+    while sum(c.isdigit() for c in number) > 13:  # the last group belongs to what follows
+        number = number[: max(map(number.rfind, " .-"))] if re.search("[ .-]", number) else ""
+    if sum(c.isdigit() for c in number) < 7:
         return None
-    return match["country"] + permute_characters(match["number"], key, "phone", ALPHABETS[:1])
+    return match["country"] + permute_characters(number, key, "phone", ALPHABETS[:1]) + match["number"][len(number) :]
 
 
 def _email(match: re.Match, key: bytes) -> str:
@@ -134,8 +137,12 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]], ..
     ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.A), _email),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), _address),
     ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d)(?P=s)(?P<d>\d\d)|(?P<d2>\d\d)(?P<s2>[-/.])(?P<m2>\d\d)(?P=s2)(?P<y2>\d{4}))(?![\w/-]|\.\d)", re.A), _date),
-    ("card", re.compile(r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)", re.A), _card),
-    ("phone", re.compile(r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)(?P<number>\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)", re.A), _phone),
+    ("card", re.compile(r"(?<![\w+.-])(?:\d{13,19}|\d{4}(?P<s>[ -])\d{4}(?P=s)\d{4}(?P=s)\d{4}|\d{4}(?P<s2>[ -])\d{6}(?P=s2)\d{4,5})(?![\w-]|\.\d)", re.A), _card),
+    (  # numbers of country code 1 have ten digits, others vary
+        "phone",
+        re.compile(r"(?<![\w+])(?P<country>\+(?:1|[2-9]\d{0,2})[ .-]?)(?P<number>(?:(?<=\+1)|(?<=\+1[ .-]))\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)", re.A),
+        _phone,
+    ),
 )
 
 
@@ -145,9 +152,13 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     for kind, pattern, replace in KINDS:
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        for match in pattern.finditer(text):
-            if all(match.end() <= a or match.start() >= b for a, b, _ in done) and (new := replace(match, key)) is not None:
-                done.append((*match.span(), new))
+        edges = [0, *(e for start, end, _ in sorted(done) for e in (start, end)), len(text)]
+        for at, end in zip(edges[::2], edges[1::2]):
+            while match := pattern.search(text, at, end):
+                at = match.start() + 1  # what fails its check may hide a value that begins later
+                if (new := replace(match, key)) is not None:
+                    done.append((*match.span(), new))
+                    at = match.end()
     parts, at = [], 0
     for start, end, new in sorted(done):
         parts += (text[at:start], new)
