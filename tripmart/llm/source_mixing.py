@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.runs import stored
+
 MAX_RATE = 16.0
 FLATTENING = 0.5
 
@@ -67,7 +69,9 @@ def mix_sources(
     gives an empty result.
     """
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
-    rates = source_rates(docs, source_col, text_col, weights, flattening, max_rate)
+    # Stored, so that Spark knows its size: it then broadcasts a short list of sources
+    # and does not move the documents to it.
+    rates = stored(source_rates(docs, source_col, text_col, weights, flattening, max_rate))
     key = F.xxhash64(F.col("doc")[id_col], F.col("doc")[text_col], F.lit(seed))
     uniform = F.shiftrightunsigned("drawn", 11) * F.lit(2.0**-53)
     copies = F.size(F.filter("cdf", lambda p: p <= F.col("uniform")))
