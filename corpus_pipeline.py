@@ -42,10 +42,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every SimHash group: the one of smallest id. A document
-    without an id goes by a large number hashed from its text."""
-    unnamed = F.xxhash64("text").bitwiseAND(2**61 - 1).bitwiseOR(2**62)
-    keyed = docs.select(_whole(docs), F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("key"), F.col("text").alias("body"))
+    """Keep one document of every SimHash group: the one of smallest id. Documents
+    without an id come last; different texts that share an id are told apart."""
+    number = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(2**63 - 1))
+    key = F.struct(number.alias("number"), F.xxhash64("doc.text").alias("text"))
+    keyed = docs.select(_whole(docs)).select("doc", key.alias("key"), F.col("doc.text").alias("body"))
     groups = simhash_components(keyed, "key", "body", shingle_words=3, max_bits=3)
     first = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("key")).distinct()
     return keyed.select("key", "doc").join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from tripmart.llm import repeated_passages
 from tripmart.llm.jobs import tokenizer_json
 from tripmart.llm.language_id import UNDETERMINED, fit_profiles
@@ -64,6 +65,13 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash_components(docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    first, second, third = words(6, 80), words(7, 80), words(8, 80)
+    rows = [(5, first), (9, first), (3, second), (5, second), (5, second), (None, third), (None, third), (None, None), (7, "")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {(5, first), (3, second), (None, third), (7, "")} and kept.count() == 4
+
+
 def unrepeated(texts, window=200):
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i : i + window] for d in data for i in range(len(d) - window + 1))

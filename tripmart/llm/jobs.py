@@ -56,7 +56,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    found = simhash_components(read_table(spark, data_dir, "documents"))
+    found = simhash_components(read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     return found.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )

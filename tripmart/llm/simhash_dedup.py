@@ -41,7 +41,10 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id, fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``id, fingerprint`` (the 64 bits as a signed long) of every row of ``docs``.
+    Ids may be of any type that can be ordered."""
+    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind = columns.schema["id"].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,8 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             )
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["id", "fingerprint"])
 
-    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return columns.mapInArrow(compute, "id long, fingerprint long")
+    return columns.mapInArrow(compute, f"id {kind}, fingerprint long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -68,9 +70,9 @@ def covering_masks(radius: int) -> list[int]:
     return [sum(((v & m).bit_count() & 1) << i for i, m in enumerate(of_bit)) for v in range(1, vectors)]
 
 
-def _links_within(codes: np.ndarray, ids: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all rows reachable through steps of at most ``radius``
-    bits: one for each row but the first of every connected set."""
+def _links_within(codes: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
+    """Links between row numbers that connect all rows reachable through steps of at
+    most ``radius`` bits: one for each row but the first of every connected set."""
     waiting = np.arange(len(codes))
     while len(waiting) > 1:
         reached, waiting = [waiting[0]], waiting[1:]
@@ -78,29 +80,30 @@ def _links_within(codes: np.ndarray, ids: np.ndarray, radius: int) -> Iterator[t
             at = reached.pop()
             near = np.bitwise_count(codes[waiting] ^ codes[at]) <= radius
             for hit in waiting[near]:
-                yield int(ids[at]), int(ids[hit])
+                yield at, hit
                 reached.append(hit)
             waiting = waiting[~near]
 
 
 def near_links(distinct: DataFrame, max_bits: int, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """Links ``src, dst`` between rows of ``distinct`` (``id, fingerprint``, each
-    fingerprint once) that connect exactly the fingerprints joined by steps of at
-    most ``max_bits`` differing bits."""
+    """Links ``src, dst`` between the values of the column ``fingerprint``, each given
+    once, that connect exactly those joined by steps of at most ``max_bits``
+    differing bits."""
     signed = [m - 2**BITS if m >= 2 ** (BITS - 1) else m for m in covering_masks(max_bits)]
     tables = F.array(*(F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("key")) for t, m in enumerate(signed)))
-    rows = distinct.select("id", "fingerprint", F.explode(tables).alias("b")).select("id", "fingerprint", "b.t", "b.key")
+    rows = distinct.select("fingerprint", F.explode(tables).alias("b")).select("fingerprint", "b.t", "b.key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in sorted_runs(batches, ["t", "key", "chunk_a", "chunk_b"]):
-            ids, codes = table.column("id").to_numpy(), table.column("fingerprint").to_numpy().view(np.uint64)
-            found = [link for lo, hi in zip(starts[:-1], starts[1:]) for link in _links_within(codes[lo:hi], ids[lo:hi], max_bits)]
+            values = table.column("fingerprint").to_numpy()
+            codes = values.view(np.uint64)
+            found = [(lo + a, lo + b) for lo, hi in zip(starts[:-1], starts[1:]) for a, b in _links_within(codes[lo:hi], max_bits)]
             if found:
-                src, dst = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+                src, dst = np.array(found).T
+                yield pa.RecordBatch.from_arrays([pa.array(values[src]), pa.array(values[dst])], ["src", "dst"])
 
-    blocks = bucket_blocks(rows, ["t", "key"], "id", max_block_rows)
-    return blocks.select("t", "key", "chunk_a", "chunk_b", "id", "fingerprint").mapInArrow(compare, "src long, dst long")
+    blocks = bucket_blocks(rows, ["t", "key"], "fingerprint", max_block_rows)
+    return blocks.select("t", "key", "chunk_a", "chunk_b", "fingerprint").mapInArrow(compare, "src long, dst long")
 
 
 def simhash_components(
@@ -112,11 +115,14 @@ def simhash_components(
     Returns one row per row of ``docs``: ``id, fingerprint`` (long) and
     ``component``, the smallest id in the group. Null text counts as empty; all
     texts without words share fingerprint 0. A row without an id gets its group's
-    component but never names one. Documents of one fingerprint are compared as
-    one row, so large groups of copies cost no more than single documents.
+    component but never names one. Rows of one id and different texts are grouped
+    apart. Documents of one fingerprint are compared as one row, so large groups of
+    copies cost no more than single documents.
     """
     prints = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    components = connected_components(near_links(distinct.where("id is not null"), max_bits))
-    labelled = distinct.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component"))
+    groups = connected_components(near_links(distinct, max_bits)).select(F.col("id").alias("fingerprint"), F.col("component").alias("group"))
+    grouped = distinct.join(groups, "fingerprint", "left").select("fingerprint", "id", F.coalesce("group", "fingerprint").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("id").alias("component"))
+    labelled = grouped.join(smallest, "group").select("fingerprint", "component")
     return prints.join(labelled, "fingerprint").select("id", "fingerprint", "component")
