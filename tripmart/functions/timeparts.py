@@ -27,6 +27,13 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return seconds.cast("double") / F.lit(60.0)
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock timestamp, every day
+    having 24 hours."""
+    since = (F.col(ts) if isinstance(ts, str) else ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast(_SECONDS).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def pickup_date(ts: str | Column) -> Column:
     """The calendar date of a wall-clock timestamp."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)

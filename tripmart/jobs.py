@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.plans import cleaning, dimensions, facts, reports, validation
+from tripmart.plans import cleaning, demand, dimensions, facts, reports, validation
 from tripmart.plans.conform import conform
 from tripmart.plans.star import Star, build_star, open_star
 from tripmart.plans.warehouse import reconciliation, refresh, stage_star, table_counts
@@ -383,6 +383,7 @@ top_zones_report = _report(reports.top_zones)
 tip_ranking_report = _report(reports.tip_ranking)
 peak_hours_report = _report(reports.peak_hours)
 vendor_month_change_report = _report(reports.vendor_month_change)
+trip_cube_report = _report(reports.trip_cube)
 airport_share_report = _report(reports.airport_share)
 borough_flows_report = _report(reports.borough_flows)
 borough_month_change_report = _report(reports.borough_month_change)
@@ -391,6 +392,21 @@ hourly_demand_feed = _report(reports.hourly_demand_feed)
 demand_heatmap_feed = _report(reports.demand_heatmap_feed)
 
 
+def zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips ending and starting per zone and hour of day, and the difference."""
+    return demand.zone_balance(clean(spark, data_dir), pickup_locations(spark, data_dir))
+
+
+def trips_underway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips underway at one moment and the minutes driven, per hour."""
+    return demand.trips_underway(clean(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual hourly trips per pickup borough, last week of March."""
+    return demand.demand_forecast(star(spark, data_dir))
+
+
 def export_reports(s: Star, out_dir: str) -> DataFrame:
     """Write the twelve reports as ``result_q1.csv`` .. ``result_q12.csv`` and
     return ``report, row_count`` (data rows written, header excluded)."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripmart.operators.measures import Measure
@@ -36,17 +36,7 @@ def labelled_rollup(
     n = len(keys)
     if len(labels) != n + 1:
         raise ValueError("need one label per rollup level, grand total included")
-    merged = [c for m in measures for c in m.merge()]
-    parts = [p for m in measures for p in m.part_names()]
-    grand_gid = (1 << n) - 1
-    levels = partials.rollup(*keys).agg(*merged, F.grouping_id().alias("__gid"))
-    types = {f.name: f.dataType for f in levels.schema.fields}
-    seed = partials.sparkSession.range(1).select(
-        *[F.lit(None).cast(types[k]).alias(k) for k in keys],
-        *[F.lit(None).cast(types[p]).alias(p) for p in parts],
-        F.lit(grand_gid).cast(types["__gid"]).alias("__gid"),
-    )
-    grouped = levels.unionByName(seed).groupBy(*keys, "__gid").agg(*[F.sum(p).alias(p) for p in parts])
+    grouped = _with_grand_total(partials.rollup(*keys), keys, measures)
     label = None
     for kept in range(n, -1, -1):
         gid = (1 << (n - kept)) - 1
@@ -54,3 +44,24 @@ def labelled_rollup(
         text = F.lit(labels[n - kept])
         label = F.when(cond, text) if label is None else label.when(cond, text)
     return grouped.select(*keys, label.alias(label_col), *[m.final() for m in measures])
+
+
+def cube_totals(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Final measures for every combination of ``keys`` and all their subtotals,
+    from partial measure columns. A null key stands for all its values, so the
+    keys themselves must hold no nulls."""
+    grouped = _with_grand_total(partials.cube(*keys), keys, measures)
+    return grouped.select(*keys, *[m.final() for m in measures])
+
+
+def _with_grand_total(levels: GroupedData, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Merged partial columns per level and ``__gid``, with a grand total in any case."""
+    parts = [p for m in measures for p in m.part_names()]
+    merged = levels.agg(*[c for m in measures for c in m.merge()], F.grouping_id().alias("__gid"))
+    types = {f.name: f.dataType for f in merged.schema.fields}
+    seed = merged.sparkSession.range(1).select(
+        *[F.lit(None).cast(types[k]).alias(k) for k in keys],
+        *[F.lit(None).cast(types[p]).alias(p) for p in parts],
+        F.lit((1 << len(keys)) - 1).cast(types["__gid"]).alias("__gid"),
+    )
+    return merged.unionByName(seed).groupBy(*keys, "__gid").agg(*[F.sum(p).alias(p) for p in parts])

@@ -36,7 +36,7 @@ from tripmart.operators.measures import (
     partial_aggregate,
 )
 from tripmart.operators.ranking import change_from_previous, rank_desc, top_k
-from tripmart.operators.rollup import labelled_rollup
+from tripmart.operators.rollup import cube_totals, labelled_rollup
 from tripmart.plans.star import Star
 
 
@@ -200,6 +200,27 @@ def vendor_month_change(star: Star) -> DataFrame:
     return out.orderBy("vendor_name", "month")
 
 
+def trip_cube(star: Star) -> DataFrame:
+    """Trips, revenue and averages for every combination of month, pickup borough,
+    payment type and vendor, with all subtotals; a null stands for all values."""
+    m = [
+        Count("trip_count"),
+        Sum("total_revenue", "total_amount"),
+        Mean("avg_total_amount", "total_amount"),
+        Mean("avg_trip_distance", "trip_distance"),
+        Mean("avg_trip_duration", "trip_duration"),
+    ]
+    ids = ["month", "pickup_location_id", "payment_id", "service_id"]
+    parts = partial_aggregate(star.attach_time(star.fact, ["month"]), ids, m)
+    named = (
+        parts.join(_pickup_locations(star, "borough"), "pickup_location_id")
+        .join(F.broadcast(star.dim_payment.select("payment_id", "payment_type")), "payment_id")
+        .join(F.broadcast(star.dim_service.select("service_id", "vendor_name")), "service_id")
+    )
+    keys = ["month", "borough", "payment_type", "vendor_name"]
+    return cube_totals(named, keys, m).orderBy(*_asc(*keys))
+
+
 def airport_share(star: Star) -> DataFrame:
     """Per day, the trips and revenue that start at an airport zone (its name holds
     ``Airport``) and their shares of all trips and revenue in percent."""
