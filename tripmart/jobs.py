@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.plans import cleaning, demand, dimensions, facts, reports, validation
+from tripmart.plans import cleaning, deliveries, demand, dimensions, facts, reports, validation
 from tripmart.plans.conform import conform
 from tripmart.plans.star import Star, build_star, open_star
 from tripmart.plans.warehouse import reconciliation, refresh, stage_star, table_counts
@@ -456,6 +457,26 @@ def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{SOURCE_COLUMN} string, rows_appended bigint")
 
 
+def monthly_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the three monthly files to a new warehouse in turn, then February
+    again, and report what every delivery changed. The warehouse goes at the end."""
+    root = f"{job_folder(spark, 'deliveries', data_dir)}/{uuid.uuid4().hex}"
+    staging = f"{checkpoint_root(spark)}/tripmart/staging"
+    sources = monthly_sources(data_dir)
+    rows = []
+    try:
+        deliveries.start_warehouse(WarehouseStore(spark, root), zones(spark, data_dir))
+        for load_no, name in enumerate([*MONTHLY_TABLES, MONTHLY_TABLES[1]], 1):
+            done = deliveries.deliver(spark, name, sources[name], root, staging)
+            rows.append((load_no, *astuple(done)))
+    finally:
+        remove_own(spark, root)
+    return spark.createDataFrame(
+        rows,
+        f"load_no int, {SOURCE_COLUMN} string, rows_removed bigint, rows_added bigint, hours_added bigint, fact_rows bigint, total_revenue double",
+    )
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the monthly files, refresh and validate the warehouse from the
     written clean trips, and export the twelve reports; a stage runs only when

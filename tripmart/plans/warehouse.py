@@ -72,6 +72,14 @@ def stage_star(star: Star, stage: WarehouseStore) -> Star:
     )
 
 
+def require_valid(staged: Star) -> None:
+    """Raise :class:`ConstraintViolation` if the staged tables break a constraint."""
+    bad = failed(warehouse_checks(staged, source_values=fact_source(staged.clean)))
+    if bad:
+        detail = "; ".join(f"{t}.{n} {k}: {v}" for t, k, n, v in bad)
+        raise ConstraintViolation(f"warehouse not replaced, constraint violations: {detail}")
+
+
 def refresh(
     spark: SparkSession,
     trip_sources: Mapping[str, str],
@@ -97,11 +105,7 @@ def refresh(
     stage = WarehouseStore(spark, stage_path)
     try:
         staged = stage_star(star, stage)
-        checks = warehouse_checks(staged, source_values=fact_source(clean))
-        bad = failed(checks)
-        if bad:
-            detail = "; ".join(f"{t}.{n} {k}: {v}" for t, k, n, v in bad)
-            raise ConstraintViolation(f"warehouse not replaced, constraint violations: {detail}")
+        require_valid(staged)
         store = WarehouseStore(spark, warehouse_root)
         for spec in WAREHOUSE_TABLES:
             src = staged.fact_trip if spec.name == "fact_trip" else getattr(staged, spec.name)
