@@ -108,6 +108,16 @@ def test_scores(spark):
     assert score_texts(docs(spark, []), F.lit(True)).count() == 0
 
 
+def test_scores_know_pairs_seen_once(spark):
+    learned = [words(i, 40) for i in range(8)]
+    shuffled = [" ".join(random.Random(1).sample(t.split(), 40)) for t in learned]
+    frame = docs(spark, learned + learned + shuffled)
+    rows = {r.id: r for r in score_texts(frame, frame.doc_id < 8).collect()}
+    for i in range(8, 16):
+        assert rows[i].base_score == pytest.approx(rows[i + 8].base_score)
+        assert rows[i].score > rows[i + 8].score + 20  # the same words, in an order that was seen once
+
+
 def test_languages(spark):
     alphabets = {"aa": "abcdef", "bb": "bghijk"}
     rows = []

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tripmart.llm.runs import checkpointed, sorted_runs
+from tripmart.llm.runs import checkpointed, sorted_runs, stored
 
-WORD, PAIR = 0, 1
+WORD, PAIR, TEXT = 0, 1, 2
 END = xxh64_intdigest(b" end of text")  # no word holds a blank
-SLAB_TOKENS = 2_000_000
-SCORED_ROWS = 400  # texts that are scored together, which bounds a task's memory
-CHARS_PER_BUCKET = 16_000_000
+SLAB_TOKENS = 1_000_000  # tokens that are counted and scored together, which bounds a task's memory
+TOKENS_PER_BUCKET = 2_500_000
 BITS_PER_ENTRY = 12
 PROBES = 6
-MAX_FILTER_BYTES = 64_000_000
-FREQUENT_WORDS = 1_000_000
 PAIR_WEIGHT = 0.1
 ADDED = 0.1
 KEYS = ["kind", "bucket"]
+SLAB = "slab long, learn boolean, tokens long, ids array<long>, lengths array<long>, words binary, codes binary"
 
 
 def text_words(text: str | None) -> np.ndarray:
@@ -38,100 +36,126 @@ def text_words(text: str | None) -> np.ndarray:
 
 
 def pair_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for every word with the one before it; texts start after an end mark."""
+    """A hash for every word with the one before it; texts start after an end mark,
+    which is the last word of the text before."""
     before = np.concatenate([[np.uint64(END)], words[:-1]])
     mixed = (before * np.uint64(0x9E3779B97F4A7C15)) ^ words
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-
-
 def _levels(counts: np.ndarray) -> np.ndarray:
     """Quantised counts: level j stands for 2^(j-1) to 2^j - 1."""
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def _positions(hashes: np.ndarray, level: int, sizes: np.ndarray | int) -> Iterator[np.ndarray]:
+def _positions(hashes: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     """Bit positions of 32-bit fingerprints at a level, one array per probe."""
     low = (hashes & np.uint64(0xFFFFFFFF)) + (np.uint64(level) << np.uint64(32))
     first = low * np.uint64(0xD6E8FEB86659FD93)
     first ^= first >> np.uint64(32)
     step = (first * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(17)
     for i in range(PROBES):
-        yield ((first + np.uint64(i) * step) >> np.uint64(8)) % np.asarray(sizes, dtype=np.uint64)
-
-
-@dataclass(frozen=True)
-class CountFilter:
-    """Quantised counts of one kind of n-gram. For every level there is a Bloom
-    filter of the n-grams that reach it, in shards by hash bucket; ``means`` holds
-    the average count of each level."""
-
-    buckets: int
-    lowest: int
-    sizes: np.ndarray  # level x bucket, in bits
-    starts: np.ndarray
-    bits: np.ndarray
-    means: np.ndarray
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Estimated counts: probe one level after another until one is missed."""
-        found = np.zeros(len(hashes))
-        at, bucket = np.arange(len(hashes)), _bucket(hashes, self.buckets)
-        for level in range(self.lowest, len(self.sizes)):
-            size = self.sizes[level][bucket[at]]
-            at, size = at[size > 0], size[size > 0]
-            start = self.starts[level][bucket[at]]
-            hit = np.ones(len(at), dtype=bool)
-            for position in _positions(hashes[at], level, size):
-                place = start + position.astype(np.int64)
-                hit &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            at = at[hit]
-            if not len(at):
-                break
-            found[at] = self.means[level]
-        return found
-
-
-def _slab_counts(docs: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Word and pair counts of some texts, one row per kind and bucket."""
-    rows: list[tuple] = []
-    for kind, hashes in ((WORD, np.concatenate(docs)), (PAIR, np.concatenate([pair_hashes(d) for d in docs]))):
-        values, counts = np.unique(hashes, return_counts=True)
-        bucket = _bucket(values, buckets)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        if kind == PAIR:
-            values = values & np.uint64(0xFFFFFFFF)
-        for number in np.flatnonzero(np.diff(ends)):
-            own = order[ends[number] : ends[number + 1]]
-            rows.append((kind, number, values[own].tobytes() if kind == WORD else values[own].astype(np.uint32).tobytes(), counts[own].astype(np.uint32).tobytes()))
-    kinds, numbers, hashes, counts = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(numbers, pa.int32()), pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())], [*KEYS, "hashes", "counts"])
-
-
-def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all words and word pairs of ``texts``, merged per hash bucket.
+        yield (((first + np.uint64(i) * step) >> np.uint64(8)) % np.uint64(size)).astype(np.int64)
+
+
+def bloom_filter(hashes: np.ndarray, level: int) -> np.ndarray:
+    """The Bloom filter of the n-grams that reach a level, as packed bits."""
+    bits = np.zeros(-(-max(64, len(hashes) * BITS_PER_ENTRY) // 8) * 8, dtype=bool)
+    for position in _positions(hashes, level, len(bits)):
+        bits[position] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def levels_reached(hashes: np.ndarray, filters: list[np.ndarray]) -> np.ndarray:
+    """Levels of n-grams, 0 for unseen ones: probe the filters of level 1, 2, ...
+    until one is missed."""
+    found, at = np.zeros(len(hashes), dtype=np.uint8), np.arange(len(hashes))
+    for level, bits in enumerate(filters, 1):
+        hit = np.ones(len(at), dtype=bool)
+        for position in _positions(hashes[at], level, len(bits) * 8):
+            hit &= (bits[position >> 3] >> (position & 7).astype(np.uint8) & 1).astype(bool)
+        at = at[hit]
+        if not len(at):
+            break
+        found[at] = level
+    return found
+
+
+def _slab(number: int, learn: bool, ids: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
+    words, codes = np.unique(np.concatenate(texts), return_inverse=True)
+    packed = codes.astype(np.min_scalar_type(len(words))).tobytes()
+    row = {"slab": number, "learn": learn, "tokens": len(codes), "ids": ids, "lengths": [len(t) for t in texts], "words": words.tobytes(), "codes": packed}
+    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
+
+
+def cut_slabs(rows: DataFrame) -> DataFrame:
+    """Texts as word hashes, many to a row: ``rows`` has ``id, text, learn``, and a
+    slab holds only texts to learn from or none."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        waiting: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+        tokens = {True: 0, False: 0}
+        for batch in batches:
+            for row in zip(*batch.columns):
+                key, text, learn = (value.as_py() for value in row)
+                ids, texts = waiting[learn]
+                ids.append(key)
+                texts.append(text_words(text))
+                tokens[learn] += len(texts[-1])
+                if tokens[learn] >= SLAB_TOKENS:
+                    yield _slab(number, learn, ids, texts)
+                    number, waiting[learn], tokens[learn] = number + 1, ([], []), 0
+        for learn, (ids, texts) in waiting.items():
+            if ids:
+                yield _slab(number, learn, ids, texts)
+                number += 1
+
+    return rows.select("id", "text", "learn").mapInArrow(cut, SLAB)
+
+
+def _unpacked(words: bytes, codes: bytes, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a slab, and the place of every token among them."""
+    return np.frombuffer(words, np.uint64), np.frombuffer(codes, f"u{len(codes) // tokens}").astype(np.int64)
+
+
+def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes by bucket, and where each bucket starts in it."""
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def slab_ngrams(slabs: DataFrame, buckets: int) -> DataFrame:
+    """``kind, bucket, slab, hashes, counts``: the distinct words and word pairs of
+    every slab by hash bucket. Pairs keep 32 bits, as the bucket tells the rest."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab, *packed in zip(*batch.columns):
+                words, codes = _unpacked(*(value.as_py() for value in packed))
+                found = ((WORD, words, np.bincount(codes), np.uint64), (PAIR, *np.unique(pair_hashes(words[codes]), return_counts=True), np.uint32))
+                for kind, hashes, counts, width in found:
+                    order, starts = _dealt(hashes, buckets)
+                    hashes, counts = (hashes & np.uint64(np.iinfo(width).max)).astype(width)[order], counts.astype(np.uint32)[order]
+                    used = np.flatnonzero(np.diff(starts))
+                    spans = [slice(starts[n], starts[n + 1]) for n in used]
+                    columns = [pa.array([v] * len(used), k) for v, k in ((kind, pa.int32()), (slab.as_py(), pa.int64()))]
+                    parts = [pa.array([values[s].tobytes() for s in spans], pa.binary()) for values in (hashes, counts)]
+                    yield pa.RecordBatch.from_arrays([columns[0], pa.array(used, pa.int32()), columns[1], *parts], [*KEYS, "slab", "hashes", "counts"])
+
+    return slabs.select("slab", "words", "codes", "tokens").mapInArrow(deal, "kind int, bucket int, slab long, hashes binary, counts binary")
+
+
+def count_ngrams(ngrams: DataFrame) -> DataFrame:
+    """Counts of words and word pairs, merged per hash bucket.
 
     Returns ``kind, bucket, level, entries, total, bits, hashes, counts``: per
     quantised level the number of n-grams that have just this level, the sum of
     their counts, and the Bloom filter of those that reach it; and one row of level
     0 per word bucket with all its word hashes and exact counts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slab, tokens = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                slab.append(text_words(text.as_py()))
-                tokens += len(slab[-1])
-                if tokens >= SLAB_TOKENS:
-                    yield _slab_counts(slab, buckets)
-                    slab, tokens = [], 0
-        if slab:
-            yield _slab_counts(slab, buckets)
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in sorted_runs(batches, KEYS):
             for lo, hi in zip(starts[:-1], starts[1:]):
@@ -147,53 +171,53 @@ def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
                 levels = _levels(counts)
                 rows = []
                 if kind == WORD:
-                    rows.append((kind, bucket, 0, len(hashes), int(counts.sum()), None, hashes.view(np.int64), counts))
-                for level in range(1 if kind == WORD else 2, int(levels.max()) + 1):
-                    reach, own = hashes[levels >= level], levels == level
-                    size = max(64, len(reach) * BITS_PER_ENTRY)
-                    bits = np.zeros(-(-size // 8) * 8, dtype=bool)
-                    for position in _positions(reach, level, size):
-                        bits[position.astype(np.int64)] = True
-                    packed = np.packbits(bits, bitorder="little").tobytes()
-                    rows.append((kind, bucket, level, int(own.sum()), int(counts[own].sum()), packed, None, None))
+                    rows.append((kind, bucket, 0, len(hashes), int(counts.sum()), None, hashes.tobytes(), counts.tobytes()))
+                for level in range(1, int(levels.max()) + 1):
+                    own = levels == level
+                    rows.append((kind, bucket, level, int(own.sum()), int(counts[own].sum()), bloom_filter(hashes[levels >= level], level).tobytes(), None, None))
                 for row in rows:
-                    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], [*KEYS, "level", "entries", "total", "bits", "hashes", "counts"])
 
-    slabs = texts.mapInArrow(count, "kind int, bucket int, hashes binary, counts binary")
-    dealt = slabs.repartition(*KEYS).sortWithinPartitions(*KEYS)
-    return dealt.mapInArrow(merge, "kind int, bucket int, level int, entries long, total long, bits binary, hashes array<long>, counts array<long>")
-
-
-def load_filters(counted: DataFrame, buckets: int, max_bytes: int) -> dict[int, CountFilter]:
-    """The filters of words and pairs, brought to the driver for broadcast. Each
-    kind may take half of ``max_bytes``; beyond that its lowest levels stay behind,
-    and the rarest n-grams then count as unseen."""
-    sizes = counted.where("level > 0").groupBy("kind", "level").agg(F.sum(F.length("bits")).alias("bytes"), F.sum("entries").alias("entries"), F.sum("total").alias("total")).collect()
-    filters = {}
-    for kind in (WORD, PAIR):
-        own = {r["level"]: r for r in sizes if r["kind"] == kind}
-        top = max(own, default=0)
-        lowest, used = top + 1, 0
-        while lowest - 1 in own and used + own[lowest - 1]["bytes"] <= max_bytes // 2:
-            lowest -= 1
-            used += own[lowest]["bytes"]
-        shape = (top + 1, buckets)
-        bits_of, starts, parts, at = np.zeros(shape, dtype=np.int64), np.zeros(shape, dtype=np.int64), [], 0
-        wanted = counted.where((F.col("kind") == kind) & (F.col("level") >= max(lowest, 1))).select("bucket", "level", "bits", "entries")
-        reach: dict[int, int] = {}
-        for row in sorted(wanted.collect(), key=lambda r: (r["bucket"], -r["level"])):
-            reach[row["bucket"]] = reach.get(row["bucket"], 0) + row["entries"]
-            bits_of[row["level"], row["bucket"]] = max(64, reach[row["bucket"]] * BITS_PER_ENTRY)
-            starts[row["level"], row["bucket"]] = at * 8
-            parts.append(np.frombuffer(row["bits"], dtype=np.uint8))
-            at += len(row["bits"])
-        means = np.array([own[i]["total"] / max(own[i]["entries"], 1) if i in own else 0.0 for i in range(top + 1)])
-        filters[kind] = CountFilter(buckets, max(lowest, 1), bits_of, starts, np.concatenate(parts) if parts else np.zeros(1, np.uint8), means)
-    return filters
-
-
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", pair_weight: float = PAIR_WEIGHT, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    dealt = ngrams.select(*KEYS, "hashes", "counts").repartition(*KEYS).sortWithinPartitions(*KEYS)
+    return dealt.mapInArrow(merge, "kind int, bucket int, level int, entries long, total long, bits binary, hashes binary, counts binary")
+
+
+def look_up(ngrams: DataFrame, counted: DataFrame) -> DataFrame:
+    """``slab, kind, bucket, levels, counts``: the level of every n-gram of a slab
+    from the filters of its bucket, and the exact counts of words. N-grams go to
+    their bucket, so a task holds the filters of one bucket at a time."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, filters, known, exact = None, [], np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                kind, bucket, slab, level, bits, hashes, counts = (value.as_py() for value in row)
+                if at != (kind, bucket):
+                    at, filters, known, exact = (kind, bucket), [], np.empty(0, np.uint64), np.empty(0, np.int64)
+                if slab is None and level:
+                    filters.append(np.frombuffer(bits, np.uint8))
+                elif slab is None:
+                    known, exact = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
+                else:
+                    asked = np.frombuffer(hashes, np.uint64 if kind == WORD else np.uint32).astype(np.uint64)
+                    found = None
+                    if kind == WORD:
+                        place = np.searchsorted(known, asked)
+                        listed = np.isin(asked, known, assume_unique=True)
+                        found = np.zeros(len(asked), dtype=np.int64)
+                        found[listed] = exact[place[listed]]
+                        found = found.tobytes()
+                    values = ((slab, pa.int64()), (kind, pa.int32()), (bucket, pa.int32()), (levels_reached(asked, filters).tobytes(), pa.binary()), (found, pa.binary()))
+                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in values], ["slab", *KEYS, "levels", "counts"])
+
+    model = counted.select(*KEYS, F.lit(None).cast("long").alias("slab"), "level", "bits", "hashes", "counts")
+    asked = ngrams.select(*KEYS, "slab", F.lit(None).cast("int").alias("level"), F.lit(None).cast("binary").alias("bits"), "hashes", F.lit(None).cast("binary").alias("counts"))
+    order = [*KEYS, F.col("slab").asc_nulls_first(), "level"]
+    return model.union(asked).repartition(*KEYS).sortWithinPartitions(*order).mapInArrow(answer, "slab long, kind int, bucket int, levels binary, counts binary")
+
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", pair_weight: float = PAIR_WEIGHT) -> DataFrame:
     """Score every text by a word model learned from the rows where ``training`` is
     true.
 
@@ -202,76 +226,64 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     additive unigram score; ``score`` is the log10 probability under a bigram model,
     a mixture of the pair's relative frequency (weight ``pair_weight``) and the
     smoothed word frequency. Its counts come from the Bloom filters alone: the level
-    up to which an n-gram is found gives its count. Word pairs seen once count as
-    unseen. Null text is empty and has its end only; rows of one id are scored as
-    one document, and rows without an id are left out. Without training rows
-    nothing is known and every word is equally likely.
+    up to which an n-gram is found gives its count. Null text is empty and has its
+    end only; rows of one id are scored as one document, and rows without an id are
+    left out. Without training rows nothing is known and every word is equally
+    likely.
 
-    Broadcast are the filters (``max_filter_bytes`` at most) and the exact counts of
-    up to ``FREQUENT_WORDS`` words; other words are looked up by a join.
+    The filters hold every n-gram of the training rows, whatever their number. They
+    stay in hash buckets of bounded size, to which the n-grams of the texts are sent.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(8, -(-chars // CHARS_PER_BUCKET))
-    counted = checkpointed(count_ngrams(rows.where("learn").select("text"), buckets))
-    known = counted.where("level = 0")
-    total, distinct = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("entries"), F.lit(0))).first()
-    per_level = {r[0]: r[1] for r in counted.where(f"kind = {WORD} and level > 0").groupBy("level").agg(F.sum("entries")).collect()}
-    level, frequent = max(per_level, default=0) + 1, 0
-    while level > 1 and frequent + per_level.get(level - 1, 0) <= FREQUENT_WORDS:
-        level -= 1
-        frequent += per_level.get(level, 0)
-    vocabulary = known.select(F.explode(F.arrays_zip("hashes", "counts")).alias("w")).select("w.hashes", "w.counts").toDF("word", "n")
-    listed = vocabulary.where(F.col("n") >= 2 ** (level - 1)).toArrow()
-    hashes, counts = (listed.column(c).to_numpy() for c in ("word", "n"))
-    order = np.argsort(hashes.view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((hashes.view(np.uint64)[order], counts[order], load_filters(counted, buckets, max_filter_bytes)))
+    slabs = stored(cut_slabs(rows))
+    buckets = max(8, -(-(slabs.agg(F.sum("tokens")).first()[0] or 0) // TOKENS_PER_BUCKET))
+    counted = checkpointed(count_ngrams(slab_ngrams(slabs.where("learn"), buckets)))
+    sizes = {(r["kind"], r["level"]): (r["entries"], r["total"]) for r in counted.groupBy("kind", "level").agg(F.sum("entries").alias("entries"), F.sum("total").alias("total")).collect()}
+    distinct, total = sizes.get((WORD, 0), (0, 0))
+    means = np.zeros((2, 65))  # the average count of each level
+    for (kind, level), (entries, counts) in sizes.items():
+        if level:
+            means[kind, level] = counts / entries if entries else 2.0 ** (level - 1)
     mass = total + ADDED * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, exact, filters = shared.value
-        parts = (batch.slice(start, SCORED_ROWS) for batch in batches for start in range(0, batch.num_rows, SCORED_ROWS))
-        for part in parts:
-            texts = [text_words(t.as_py()) for t in part.column(1)]
-            tokens = np.concatenate(texts)
-            doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-            distinct_words, word_at = np.unique(tokens, return_inverse=True)
-            distinct_pairs, pair_at = np.unique(np.concatenate([pair_hashes(t) for t in texts]), return_inverse=True)
-            place = np.minimum(np.searchsorted(words, distinct_words), max(len(words) - 1, 0))
-            listed = words[place] == distinct_words if len(words) else np.zeros(len(distinct_words), dtype=bool)
-            log_count = np.zeros(len(distinct_words))
-            log_count[listed] = np.log10(exact[place[listed]] + ADDED)
-            seen = filters[WORD].counts(distinct_words)
-            before = np.concatenate([[0], word_at[:-1]])
-            before[np.flatnonzero(np.diff(doc, prepend=-1))] = np.searchsorted(distinct_words, np.uint64(END))
-            alone = (seen + ADDED) / mass
-            together = np.minimum(filters[PAIR].counts(distinct_pairs)[pair_at] / np.maximum(seen[before], 1.0), 1.0)
-            chance = np.where(seen[before] > 0, pair_weight * together + (1 - pair_weight) * alone[word_at], alone[word_at])
-            size = len(texts)
-            rare = ~listed[word_at]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=size))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array(np.bincount(doc, minlength=size)),
-                    pa.array(np.bincount(doc[~rare], minlength=size)),
-                    pa.array(np.bincount(doc, log_count[word_at], size)),
-                    pa.array(np.bincount(doc, np.log10(chance), size)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64))),
-                ],
-                ["id", "n_tokens", "n_listed", "log_counts", "score", "rare"],
-            )
-
-    scored = checkpointed(rows.where("id is not null").select("id", "text").mapInArrow(score, "id long, n_tokens long, n_listed long, log_counts double, score double, rare array<long>"))
-    rest = scored.select("id", F.explode("rare").alias("word")).join(vocabulary.where(F.col("n") < 2 ** (level - 1)), "word", "left")
-    looked_up = rest.groupBy("id").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))).alias("log_rare"))
-    whole = scored.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_listed", "log_counts", "score")))
-    base = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(mass)))
-    return whole.join(looked_up, "id", "left").select(
-        "id",
-        "n_tokens",
-        (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        "score",
-    )
+        levels: dict[int, list[bytes]] = {WORD: [], PAIR: []}
+        counts: list[bytes] = []
+        for batch in batches:
+            for row in zip(*batch.columns):
+                kind = row[1].as_py()
+                if kind != TEXT:
+                    levels[kind].append(row[3].as_py())
+                    counts += [row[4].as_py()] if kind == WORD else []
+                    continue
+                lengths = np.array(row[6].as_py())
+                words, codes = _unpacked(row[7].as_py(), row[8].as_py(), int(lengths.sum()))
+                pairs, pair_at = np.unique(pair_hashes(words[codes]), return_inverse=True)
+                exact, seen, together = np.zeros(len(words), dtype=np.int64), np.zeros(len(words)), np.zeros(len(pairs))
+                order, _ = _dealt(words, buckets)
+                exact[order] = np.frombuffer(b"".join(counts), np.int64)
+                seen[order] = means[WORD][np.frombuffer(b"".join(levels[WORD]), np.uint8)]
+                together[_dealt(pairs, buckets)[0]] = means[PAIR][np.frombuffer(b"".join(levels[PAIR]), np.uint8)]
+                levels, counts = {WORD: [], PAIR: []}, []
+                before = seen[np.concatenate([[np.searchsorted(words, np.uint64(END))], codes[:-1]])]
+                alone = ((seen + ADDED) / mass)[codes]
+                share = np.minimum(together[pair_at] / np.maximum(before, 1.0), 1.0)
+                chance = np.where(before > 0, pair_weight * share + (1 - pair_weight) * alone, alone)
+                starts = np.cumsum(lengths) - lengths
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        row[5].values,
+                        pa.array(lengths, pa.int64()),
+                        pa.array(np.add.reduceat((exact > 0)[codes].astype(np.int64), starts)),
+                        pa.array(np.add.reduceat(np.log10((exact + ADDED) / mass)[codes], starts)),
+                        pa.array(np.add.reduceat(np.log10(chance), starts)),
+                    ],
+                    ["id", "n_tokens", "n_known", "base_score", "score"],
+                )
+
+    found = look_up(slab_ngrams(slabs, buckets), counted)
+    texts = slabs.select("slab", F.lit(TEXT).alias("kind"), "ids", "lengths", "words", "codes")
+    met = found.unionByName(texts, allowMissingColumns=True).repartition("slab").sortWithinPartitions("slab", *KEYS)
+    scored = met.mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double")
+    whole = scored.where("id is not null").groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    return whole.select("id", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
