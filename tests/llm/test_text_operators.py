@@ -118,6 +118,12 @@ def test_scores_know_pairs_seen_once(spark):
         assert rows[i].score > rows[i + 8].score + 20  # the same words, in an order that was seen once
 
 
+def test_scores_of_repeated_and_missing_ids(spark):
+    frame = docs(spark, ["a b", "a b", "c", None]).withColumn("doc_id", F.expr("case when text = 'a b' then 1 end"))
+    rows = score_texts(frame, F.lit(True)).collect()
+    assert sorted((r.id or 0, r.n_tokens, r.n_known) for r in rows) == [(0, 1, 1), (0, 2, 2), (1, 3, 3), (1, 3, 3)]
+
+
 def test_languages(spark):
     alphabets = {"aa": "abcdef", "bb": "bghijk"}
     rows = []

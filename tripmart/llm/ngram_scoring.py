@@ -221,14 +221,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """Score every text by a word model learned from the rows where ``training`` is
     true.
 
-    Returns one row per id: ``id, n_tokens, n_known, train_tokens, base_score,
-    score``. Tokens are the words of a text and its end. ``base_score`` is the exact
+    Returns one row per row of ``docs``, also where ids repeat or are null: ``id,
+    n_tokens, n_known, train_tokens, base_score, score``. Tokens are the words of a text and its end. ``base_score`` is the exact
     additive unigram score; ``score`` is the log10 probability under a bigram model,
     a mixture of the pair's relative frequency (weight ``pair_weight``) and the
     smoothed word frequency. Its counts come from the Bloom filters alone: the level
     up to which an n-gram is found gives its count. Null text is empty and has its
-    end only; rows of one id are scored as one document, and rows without an id are
-    left out. Without training rows nothing is known and every word is equally
+    end only. Without training rows nothing is known and every word is equally
     likely.
 
     The filters hold every n-gram of the training rows, whatever their number. They
@@ -285,5 +284,4 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     texts = slabs.select("slab", F.lit(TEXT).alias("kind"), "ids", "lengths", "words", "codes")
     met = found.unionByName(texts, allowMissingColumns=True).repartition("slab").sortWithinPartitions("slab", *KEYS)
     scored = met.mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double")
-    whole = scored.where("id is not null").groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    return whole.select("id", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select("id", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
