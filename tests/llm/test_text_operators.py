@@ -173,6 +173,12 @@ def test_mixing_reaches_the_shares(spark):
     assert mix_sources(docs(spark, ODD)).columns == frame.columns and mix_sources(docs(spark, [])).count() == 0
 
 
+def test_mixing_repeats_small_sources_as_often_as_needed(spark):
+    frame = docs(spark, [words(i, 4) for i in range(5000)], lambda i: "small" if i < 10 else "b")
+    share = {r.source: r["count"] for r in mix_sources(frame, weights={"small": 1, "b": 4}).groupBy("source").count().collect()}
+    assert share["small"] == pytest.approx(1000, rel=0.15) and share["b"] == pytest.approx(4000, rel=0.1)
+
+
 def test_tokens_equal_the_tokenizer():
     content = tokenizer_json()
     plain, fast = Tokenizer.from_str(content), TokenBytes(content)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.runs import stored
 
-MAX_RATE = 16.0
+DRAWN_RATE = 16.0  # a higher rate is the sum of several draws, which keeps their tables short
 FLATTENING = 0.5
 
 
@@ -27,8 +27,9 @@ def poisson_cdf(rate: Column) -> Column:
     return F.when(rate > 0, F.aggregate(F.sequence(F.lit(0), last), start, add, lambda acc: acc["cdf"])).otherwise(F.array(F.lit(1.0)))
 
 
-def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[str, float] | None, flattening: float, max_rate: float) -> DataFrame:
-    """``source, rate, cdf``: how often a document of each source should appear."""
+def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[str, float] | None, flattening: float) -> DataFrame:
+    """``source, draws, cdf``: how often a document of each source should appear, as
+    a number of Poisson draws and the distribution of each."""
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.greatest(F.sum(F.length(text_col)), F.lit(1)).cast("double").alias("chars"))
     if weights is None:
         weight = F.pow("chars", F.lit(flattening))
@@ -37,9 +38,10 @@ def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[
         weight = F.coalesce(F.element_at(listed, F.col("source").cast("string")), F.lit(0.0)) if weights else F.lit(0.0)
     weighed = sizes.withColumn("weight", weight)
     totals = weighed.agg(F.sum("chars").alias("all_chars"), F.greatest(F.sum("weight"), F.lit(1e-300)).alias("all_weight"))
-    rate = F.least(F.col("all_chars") * F.col("weight") / F.col("all_weight") / F.col("chars"), F.lit(float(max_rate)))
+    rate = F.col("all_chars") * F.col("weight") / F.col("all_weight") / F.col("chars")
     rated = weighed.join(totals, how="inner").select("source", rate.alias("rate"))
-    return rated.withColumn("cdf", poisson_cdf(F.col("rate")))
+    draws = F.greatest(F.ceil(F.col("rate") / F.lit(DRAWN_RATE)), F.lit(1)).cast("int")
+    return rated.withColumn("draws", draws).select("source", "draws", poisson_cdf(F.col("rate") / F.col("draws")).alias("cdf"))
 
 
 def mix_sources(
@@ -49,7 +51,6 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     flattening: float = FLATTENING,
-    max_rate: float = MAX_RATE,
     seed: int = 1,
 ) -> DataFrame:
     """Repeat and drop documents so that sources reach target shares of the text,
@@ -58,12 +59,11 @@ def mix_sources(
     ``weights`` maps sources to relative shares of the characters; sources that it
     does not list get none. Without it a source's share follows its size to the
     power ``flattening``, which lifts small sources. The rows expected in total
-    match the input's characters, but no source is repeated more than ``max_rate``
-    times on average.
+    match the input's characters, however often a small source must be repeated.
 
     A document's number of copies is the inverse Poisson distribution, with its
-    source's rate as the mean, at a number hashed from ``seed``, id and text: the
-    same rows and seed always give the same mixture, however they are partitioned.
+    source's rate as the mean, at a number hashed from ``seed``, id and text (the
+    sum of several such draws where the rate is high): the same rows and seed always give the same mixture, however they are partitioned.
     Returns the columns of ``docs``, one row per copy, in random order. A null
     source is a source of its own; null text has no characters. An empty table
     gives an empty result.
@@ -71,12 +71,15 @@ def mix_sources(
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     # Stored, so that Spark knows its size: it then broadcasts a short list of sources
     # and does not move the documents to it.
-    rates = stored(source_rates(docs, source_col, text_col, weights, flattening, max_rate))
+    rates = stored(source_rates(docs, source_col, text_col, weights, flattening))
     key = F.xxhash64(F.col("doc")[id_col], F.col("doc")[text_col], F.lit(seed))
     uniform = F.shiftrightunsigned("drawn", 11) * F.lit(2.0**-53)
     copies = F.size(F.filter("cdf", lambda p: p <= F.col("uniform")))
     drawn = whole.withColumn("drawn", key).join(rates, F.col("doc")[source_col].eqNullSafe(F.col("source")))
-    counted = drawn.withColumn("uniform", uniform).select("doc", "drawn", copies.alias("copies")).where("copies > 0")
+    draw = F.explode(F.sequence(F.lit(1), "draws")).alias("draw")
+    number = F.when(F.col("draw") > 1, F.xxhash64("drawn", "draw")).otherwise(F.col("drawn")).alias("drawn")
+    each = drawn.select("doc", "drawn", "cdf", draw).select("doc", number, "cdf")
+    counted = each.withColumn("uniform", uniform).select("doc", "drawn", copies.alias("copies")).where("copies > 0")
     repeated = counted.select("doc", "drawn", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     shuffled = repeated.withColumn("place", F.xxhash64("drawn", "copy", F.lit(seed))).repartition("place").sortWithinPartitions("place")
     return shuffled.select("doc.*")
