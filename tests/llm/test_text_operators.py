@@ -200,10 +200,22 @@ def test_packing(spark):
     assert {r.doc_id for r in rows} == set(range(len(ODD) * 3)) and pack_documents(docs(spark, []), tokenizer_json()).count() == 0
 
 
+def page_texts(spark, pages):
+    return {r.id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_templates_around_every_text(spark):
+    around = "<div><p>All about trees</div>{}<div>All rights reserved by the owner</div>"
+    pages = [(i, "//a.example", around.format(f"<p>Text {i}")) for i in range(6)]
+    pages += [(i, "//b.example", around.format(f"<span>Text {i}</span>").replace("p>", "span>")) for i in range(6, 12)]
+    copies = [(i, "//c.example", "<div><p>One text</div>") for i in range(12, 18)]
+    assert page_texts(spark, pages + copies) == {i: f"Text {i}" if i < 12 else "One text" for i in range(18)}
+
+
 def test_main_texts(spark):
     menu = "<div><span>Start</span> <a href='/'>All pages</a></div>"
     pages = [(i, f"https://host.example/{i}", f"<body>{menu}<div><p>Text {i} &amp; more<p>Second {i}</div><ul class='site-menu'><li>x</ul>") for i in range(9)]
     article = "<nav>no</nav><article><h1>Head</h1><p>A <b>bold</b>\n word<br><script>'</p>'</script><p>End<div class=comments><p>Hi</div></article><footer>no"
     pages += [(20, None, None), (21, "//other.example", ""), (22, "//other.example", article), (23, None, "plain < text")]
-    rows = {r.id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    rows = page_texts(spark, pages)
     assert rows == {**{i: f"Text {i} & more\nSecond {i}" for i in range(9)}, 20: "", 21: "", 22: "Head\nA bold word\nEnd", 23: "plain < text"}

@@ -172,18 +172,17 @@ def block_texts(top: Element, templates: frozenset[int]) -> list[str]:
 
 def _candidates(html: str) -> tuple[list[Element], list[int], int]:
     """Articles of a page, hashes of the subtrees that may be templates, and a hash
-    of the page's first text. Inside an article, paragraphs, headings, lists and
+    of the text of its articles. Inside an article, paragraphs, headings, lists and
     tables are its content and never templates."""
     tops = articles(parse(html))
     marked = tops[0].tag in ("article", "main")
-    hashes, first = set(), 0
+    hashes = set()
     for top in tops:
         for element in hash_subtrees(top):
-            if not first and element.tag in CONTENT:
-                first = element.hash
             if element is not top and not (marked and element.tag in CONTENT) and (element.tag in BLOCKS):
                 hashes.add(element.hash)
-    return tops, sorted(hashes), first
+    text = "\n".join(b for top in tops for b in block_texts(top, frozenset()))
+    return tops, sorted(hashes), xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
 
 
 def _signed(number: int) -> int:
@@ -199,9 +198,9 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Scripts, menus, forms, comments and the like go by their tags, roles, classes
     and ids. Templates go by repetition: element subtrees are hashed, and those
-    that occur under at least ``min_pages`` different openings and ``min_share`` of
-    all openings of a host are deleted from its pages. Counting openings (the first
-    text of a page) keeps copies of one article from making it a template.
+    that occur on at least ``min_pages`` different pages and ``min_share`` of all
+    different pages of a host are deleted from its pages. Pages of the same text
+    count once, so copies of an article do not make it a template.
     Ids are taken to be unique; pages without an id keep their templates.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -211,14 +210,14 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         for batch in batches:
             found = [_candidates(h.as_py() or "")[1:] for h in batch.column(2)]
             hashes = pa.array([[_signed(h) for h in hs] for hs, _ in found], pa.list_(pa.int64()))
-            firsts = pa.array([_signed(f) for _, f in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), firsts, hashes], ["id", "host", "opening", "hashes"])
-
-    seen = checkpointed(given.select("id", "host", "html").mapInArrow(subtrees, "id long, host string, opening long, hashes array<long>"))
-    each = seen.select("id", "host", "opening", F.explode("hashes").alias("hash"))
-    openings = seen.groupBy("host").agg(F.countDistinct("opening").alias("of_host"))
-    counted = each.select("host", "hash", "opening").distinct().groupBy("host", "hash").count().where(F.col("count") >= min_pages)
-    templates = counted.join(openings, "host").where(F.col("count") >= F.lit(min_share) * F.col("of_host")).select("host", "hash")
+            texts = pa.array([_signed(t) for _, t in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, hashes], ["id", "host", "page", "hashes"])
+
+    seen = checkpointed(given.select("id", "host", "html").mapInArrow(subtrees, "id long, host string, page long, hashes array<long>"))
+    each = seen.select("id", "host", "page", F.explode("hashes").alias("hash"))
+    different = seen.groupBy("host").agg(F.countDistinct("page").alias("of_host"))
+    counted = each.select("host", "hash", "page").distinct().groupBy("host", "hash").count().where(F.col("count") >= min_pages)
+    templates = counted.join(different, "host").where(F.col("count") >= F.lit(min_share) * F.col("of_host")).select("host", "hash")
     to_remove = each.join(templates, ["host", "hash"]).groupBy("id").agg(F.collect_set("hash").alias("templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
