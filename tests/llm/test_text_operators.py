@@ -212,6 +212,12 @@ def test_templates_around_every_text(spark):
     assert page_texts(spark, pages + copies) == {i: f"Text {i}" if i < 12 else "One text" for i in range(18)}
 
 
+def test_templates_of_one_section_of_a_large_host(spark):
+    box = "<div><b>Offers of the week</b></div>"
+    pages = [(i, "//a.example", f"{box if i < 6 else ''}<p>Text {i}") for i in range(60)]
+    assert page_texts(spark, pages) == {i: f"Text {i}" for i in range(60)}
+
+
 def test_main_texts(spark):
     menu = "<div><span>Start</span> <a href='/'>All pages</a></div>"
     pages = [(i, f"https://host.example/{i}", f"<body>{menu}<div><p>Text {i} &amp; more<p>Second {i}</div><ul class='site-menu'><li>x</ul>") for i in range(9)]

@@ -43,7 +43,6 @@ ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>
 SPACE = re.compile(r"\s+")
 
 MIN_PAGES = 4
-MIN_SHARE = 0.3
 
 
 class Element:
@@ -189,7 +188,7 @@ def _signed(number: int) -> int:
     return number - 2**64 if number >= 2**63 else number
 
 
-def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
     """Extract the article of every page.
 
     Returns ``id, url, text``, one row per row of ``pages``: the blocks of the main
@@ -198,8 +197,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Scripts, menus, forms, comments and the like go by their tags, roles, classes
     and ids. Templates go by repetition: element subtrees are hashed, and those
-    that occur on at least ``min_pages`` different pages and ``min_share`` of all
-    different pages of a host are deleted from its pages. Pages of the same text
+    that occur on at least ``min_pages`` different pages of a host are deleted from
+    all its pages. Pages of the same text
     count once, so copies of an article do not make it a template.
     Ids are taken to be unique; pages without an id keep their templates.
     """
@@ -215,9 +214,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     seen = checkpointed(given.select("id", "host", "html").mapInArrow(subtrees, "id long, host string, page long, hashes array<long>"))
     each = seen.select("id", "host", "page", F.explode("hashes").alias("hash"))
-    different = seen.groupBy("host").agg(F.countDistinct("page").alias("of_host"))
-    counted = each.select("host", "hash", "page").distinct().groupBy("host", "hash").count().where(F.col("count") >= min_pages)
-    templates = counted.join(different, "host").where(F.col("count") >= F.lit(min_share) * F.col("of_host")).select("host", "hash")
+    templates = each.select("host", "hash", "page").distinct().groupBy("host", "hash").count().where(F.col("count") >= min_pages).select("host", "hash")
     to_remove = each.join(templates, ["host", "hash"]).groupBy("id").agg(F.collect_set("hash").alias("templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
