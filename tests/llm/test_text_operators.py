@@ -218,6 +218,12 @@ def test_templates_of_one_section_of_a_large_host(spark):
     assert page_texts(spark, pages) == {i: f"Text {i}" for i in range(60)}
 
 
+def test_templates_go_before_the_article_is_chosen(spark):
+    pages = [(i, "//a.example", f"<article>Read this too</article><p>Text {i}") for i in range(6)]
+    pages += [(i, "//b.example", f"<article>Read {i}</article><main><p>The long text {i}</main>") for i in range(6, 9)]
+    assert page_texts(spark, pages) == {i: f"Text {i}" if i < 6 else f"The long text {i}" for i in range(9)}
+
+
 def test_main_texts(spark):
     menu = "<div><span>Start</span> <a href='/'>All pages</a></div>"
     pages = [(i, f"https://host.example/{i}", f"<body>{menu}<div><p>Text {i} &amp; more<p>Second {i}</div><ul class='site-menu'><li>x</ul>") for i in range(9)]

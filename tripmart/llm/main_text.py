@@ -103,39 +103,42 @@ def parse(html: str) -> Element:
     return root
 
 
-def articles(root: Element) -> list[Element]:
-    """The outermost article or main elements that are no furniture, in page order;
-    the whole page if it has none. An article inside main is preferred."""
-    for wanted in ("article", "main"):
-        found, waiting = [], [root]
-        while waiting:
-            element = waiting.pop()
-            if element.tag == wanted and not element.furniture:
-                found.append(element)
-            elif not element.furniture:
-                waiting += [c for c in reversed(element.children) if isinstance(c, Element)]
-        if found:
-            return found
-    return [root]
-
-
-def hash_subtrees(top: Element) -> list[Element]:
-    """Set the hash of every element with text below ``top`` and return them,
-    children first. The hash covers tags and text, not attributes."""
-    seen, waiting = [], [(top, False)]
+def outermost(root: Element, tag: str, templates: frozenset[int]) -> list[Element]:
+    """The outermost elements of a tag that are no furniture and in no template, in
+    page order."""
+    found, waiting = [], [root]
     while waiting:
-        element, ready = waiting.pop()
+        element = waiting.pop()
+        if element.furniture or element.hash in templates:
+            continue
+        if element.tag == tag:
+            found.append(element)
+        else:
+            waiting += [c for c in reversed(element.children) if isinstance(c, Element)]
+    return found
+
+
+def hash_subtrees(root: Element) -> set[int]:
+    """Set the hash of every element with text, and return those of the subtrees
+    that may be templates. The hash covers tags and text, not attributes. Furniture
+    goes in any case and is not hashed. Inside an article, headings, lists, tables
+    and paragraphs are its content and never templates."""
+    found, waiting = set(), [(root, False, False)]
+    while waiting:
+        element, inside, ready = waiting.pop()
         if element.furniture:
             continue
         if not ready:
-            waiting.append((element, True))
-            waiting += [(c, False) for c in element.children if isinstance(c, Element)]
+            waiting.append((element, inside, True))
+            within = inside or element.tag in ("article", "main")
+            waiting += [(c, within, False) for c in element.children if isinstance(c, Element)]
             continue
         parts = [SPACE.sub(" ", c).strip() if isinstance(c, str) else f"\x00{c.hash}" if c.hash else "" for c in element.children]
         if any(parts):
             element.hash = xxh64_intdigest("\x01".join([element.tag, *parts]).encode("utf-8", "surrogatepass")) | 1
-            seen.append(element)
-    return seen
+            if element.tag in BLOCKS and element.tag not in ("html", "body") and not (inside and element.tag in CONTENT):
+                found.add(element.hash)
+    return found
 
 
 def block_texts(top: Element, templates: frozenset[int]) -> list[str]:
@@ -169,19 +172,18 @@ def block_texts(top: Element, templates: frozenset[int]) -> list[str]:
     return blocks
 
 
-def _candidates(html: str) -> tuple[list[Element], list[int], int]:
-    """Articles of a page, hashes of the subtrees that may be templates, and a hash
-    of the text of its articles. Inside an article, paragraphs, headings, lists and
-    tables are its content and never templates."""
-    tops = articles(parse(html))
-    marked = tops[0].tag in ("article", "main")
-    hashes = set()
-    for top in tops:
-        for element in hash_subtrees(top):
-            if element is not top and not (marked and element.tag in CONTENT) and (element.tag in BLOCKS):
-                hashes.add(element.hash)
-    text = "\n".join(b for top in tops for b in block_texts(top, frozenset()))
-    return tops, sorted(hashes), xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
+def article_text(root: Element, templates: frozenset[int]) -> str:
+    """The text of a page's main or article elements, whichever hold more once the
+    templates are gone; that of the whole page if it has neither."""
+    marked = [tops for tag in ("main", "article") if (tops := outermost(root, tag, templates))] or [[root]]
+    return max(("\n".join(b for top in tops for b in block_texts(top, templates)) for tops in marked), key=len)
+
+
+def _candidates(html: str) -> tuple[list[int], int]:
+    """Hashes of the subtrees of a page that may be templates, and a hash of its text."""
+    root = parse(html)
+    hashes = hash_subtrees(root)
+    return sorted(hashes), xxh64_intdigest("\n".join(block_texts(root, frozenset())).encode("utf-8", "surrogatepass"))
 
 
 def _signed(number: int) -> int:
@@ -196,7 +198,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     white space collapsed. Null or empty pages give an empty text.
 
     Scripts, menus, forms, comments and the like go by their tags, roles, classes
-    and ids. Templates go by repetition: element subtrees are hashed, and those
+    and ids. Templates go by repetition, before the article is looked for: the
+    subtrees of the whole page are hashed, and those
     that occur on at least ``min_pages`` different pages of a host are deleted from
     all its pages. Pages of the same text
     count once, so copies of an article do not make it a template.
@@ -207,7 +210,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_candidates(h.as_py() or "")[1:] for h in batch.column(2)]
+            found = [_candidates(h.as_py() or "") for h in batch.column(2)]
             hashes = pa.array([[_signed(h) for h in hs] for hs, _ in found], pa.list_(pa.int64()))
             texts = pa.array([_signed(t) for _, t in found], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, hashes], ["id", "host", "page", "hashes"])
@@ -221,9 +224,11 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         for batch in batches:
             texts = []
             for html, remove in zip(batch.column(2), batch.column(3)):
-                tops, _, _ = _candidates(html.as_py() or "")
+                root = parse(html.as_py() or "")
+                if remove.as_py():
+                    hash_subtrees(root)
                 templates = frozenset(h % 2**64 for h in remove.as_py() or ())
-                texts.append("\n".join(b for top in tops for b in block_texts(top, templates)))
+                texts.append(article_text(root, templates))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     joined = given.join(to_remove, "id", "left").select("id", "url", "html", "templates")
