@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -162,6 +163,15 @@ def test_pseudonyms(spark):
     assert [r.p.text for r in frame.select(pseudonymised(frame.text, "key").alias("p")).collect()] == ODD
 
 
+def test_dates_with_a_time_or_of_one_digit():
+    moved = pseudonymise("2001-02-28", b"key")[0]
+    assert pseudonymise("at 2001-02-28T10:00:05Z", b"key") == (f"at {moved}T10:00:05Z", 1)
+    for date, form in (("3/4/2001", r"[1-9]/[1-9]/\d{4}"), ("13/4/2001", r"[1-3]\d/[1-9]/\d{4}"), ("2001-11-5", r"\d{4}-1[0-2]-[1-9]")):
+        new, count = pseudonymise(date, b"key")
+        assert count == 1 and new != date and re.fullmatch(form, new)
+    assert pseudonymise("31/4/2001 2001-02-28Tx", b"key")[1] == 0
+
+
 def test_mixing_reaches_the_shares(spark):
     texts = [words(i, 4) for i in range(3000)]
     frame = docs(spark, texts, lambda i: None if i % 3 else "small" if i % 30 == 0 else "b")

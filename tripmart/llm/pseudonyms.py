@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import blake2b
 from math import isqrt, prod
 
@@ -95,18 +97,32 @@ def _address(match: re.Match, key: bytes) -> str | None:
     return ".".join(str(low + m) for (low, _), m in zip(spans, moved))
 
 
+def _form(month: str, day: str) -> str:
+    """How month and day are written: of one digit, with a leading zero, or above 9.
+    The last two are one form where both have two digits."""
+    return "" if len(month) == len(day) == 2 else "".join("1" if len(part) == 1 else "0" if part[0] == "0" else "2" for part in (month, day))
+
+
+@cache
+def _days(form: str) -> list[int]:
+    """The days, counted from the first one, that can be written in a form."""
+    days = [datetime.date.fromordinal(FIRST_DAY + i) for i in range(DAYS)]
+    return [i for i, day in enumerate(days) if all((part > 9) == (f == "2") for part, f in zip((day.month, day.day), form))]
+
+
 def _date(match: re.Match, key: bytes) -> str | None:
-    year, month, day = (int(match[g]) for g in (("y", "m", "d") if match["y"] else ("y2", "m2", "d2")))
+    year, month, day = (match[g] for g in (("y", "m", "d") if match["y"] else ("y2", "m2", "d2")))
     try:
-        at = datetime.date(year, month, day).toordinal() - FIRST_DAY
+        at = datetime.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= at < DAYS:
         return None
-    moved = datetime.date.fromordinal(FIRST_DAY + permute(at, DAYS, key, "date"))
-    if match["y"]:
-        return f"{moved.year}{match['s']}{moved.month:02}{match['s']}{moved.day:02}"
-    return f"{moved.day:02}{match['s2']}{moved.month:02}{match['s2']}{moved.year}"
+    form = _form(month, day)
+    days = _days(form)
+    moved = datetime.date.fromordinal(FIRST_DAY + days[permute(bisect_left(days, at), len(days), key, "date" + form)])
+    month, day = str(moved.month).zfill(len(month)), str(moved.day).zfill(len(day))
+    return match["s"].join((str(moved.year), month, day)) if match["y"] else match["s2"].join((day, month, str(moved.year)))
 
 
 def _phone(match: re.Match, key: bytes) -> str | None:
@@ -136,7 +152,7 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]], ..
     ("secret", re.compile(r"(?P<name>(?i:token|secret|password|passwd|api[_-]?key)\"?\s*[=:]\s*[\"']?)(?P<value>[\w+/=-]{16,})"), _secret),
     ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.A), _email),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), _address),
-    ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d)(?P=s)(?P<d>\d\d)|(?P<d2>\d\d)(?P<s2>[-/.])(?P<m2>\d\d)(?P=s2)(?P<y2>\d{4}))(?![\w/-]|\.\d)", re.A), _date),
+    ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d?)(?P=s)(?P<d>\d\d?)|(?P<d2>\d\d?)(?P<s2>[-/.])(?P<m2>\d\d?)(?P=s2)(?P<y2>\d{4}))(?:(?=[Tt]\d\d)|(?![\w/-]|\.\d))", re.A), _date),
     ("card", re.compile(r"(?<![\w+.-])(?:\d{13,19}|\d{4}(?P<s>[ -])\d{4}(?P=s)\d{4}(?P=s)\d{4}|\d{4}(?P<s2>[ -])\d{6}(?P=s2)\d{4,5})(?![\w-]|\.\d)", re.A), _card),
     (  # numbers of country code 1 have ten digits, others vary
         "phone",
