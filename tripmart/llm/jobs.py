@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.embedding_dedup import embedding_components
+from tripmart.llm.embedding_dedup import embedding_components, is_usable
+from tripmart.llm.exact_dedup import exact_duplicates
+from tripmart.llm.hard_negatives import hard_negatives
 from tripmart.llm.language_id import fit_profiles
 from tripmart.llm.main_text import main_texts
 from tripmart.llm.ngram_scoring import score_texts
@@ -23,6 +25,7 @@ from tripmart.llm.repeated_passages import remove_repeated_passages
 from tripmart.llm.simhash_dedup import simhash_components
 from tripmart.llm.source_mixing import mix_sources
 from tripmart.llm.topk_search import quantised, top_inner_products
+from tripmart.llm.whitening import whitened
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +117,30 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for white space: the one that stays, per document."""
+    found = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whole_numbers(vector: str, scale: int, offset: int = 0) -> Column:
+    """Every component x of a vector as floor(scale * x) + offset."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * F.lit(float(scale))) + F.lit(offset))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight leading principal components, scaled to variance 1."""
+    vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    found = whitened(vectors.select("vec_id", whole_numbers("embedding", 1024, 100_000).alias("vector")), "vec_id", "vector", components=8)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that every hundredth vector could be taken for, beside
+    its nearest rows of the same label. One label in seven is off by one, as in data
+    labelled by hand."""
+    vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole_numbers("embedding", 256).alias("vector")), "id % 100 = 0")
