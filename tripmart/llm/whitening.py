@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripmart.llm.runs import stored
 
 BLOCK = 8  # vectors that one pass over the rows multiplies
-SMALLEST = 1e-6  # of the largest deviation; less is rounding
+SMALLEST = 1e-6  # of the largest deviation; components below it are left out
+ROUNDING = 3e-8  # of the largest singular value; squares cannot tell less from nothing
 CONVERGED = 1e-15
 START_SEED = 7
 
@@ -70,7 +71,7 @@ def leading_components(product: Callable[[np.ndarray], np.ndarray], dims: int, w
         gram = short.T @ squares
         sizes, turn = np.linalg.eigh((gram + gram.T) / 2)
         scale = max(scale, float(sizes[-1]) ** 0.5 if sizes[-1] > 0 else 0.0)
-        keep = sizes > (SMALLEST * scale) ** 2
+        keep = sizes > (ROUNDING * scale) ** 2
         lengths, turn = np.sqrt(sizes[keep]), turn[:, keep]
         right = np.hstack([right, new])
         left = np.hstack([left, short @ turn / lengths])
