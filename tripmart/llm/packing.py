@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tripmart.llm.runs import checkpointed
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
 SHARD_PIECES = 50_000
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")  # Latin letters stay single letters in any case
 ID_BYTES = 4
@@ -38,24 +38,35 @@ class TokenBytes:
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}  # known before the last clearing; words still in use move over
 
     def encode(self, text: str) -> bytes:
         parts = text.replace("\n", " ").split(" ")
-        if new := {p for p in parts if p not in self.known}:
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {"": b""}
-                new = set(parts)
-            self._learn(new)
+        try:
+            return b"".join(map(self.known.__getitem__, parts))
+        except KeyError:
+            new = set(parts).difference(self.known)
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.earlier = {"": b""}, self.known
+            new = set(parts)
+        self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
     def _learn(self, new: set[str]) -> None:
         split, others = {}, []
         for part in new:
-            if found := WORD.fullmatch(part):
+            if part in self.earlier:
+                self.known[part] = self.earlier[part]
+            elif found := WORD.fullmatch(part):
                 split[part] = (found[1].lower(), found[2])
             else:
                 others.append(part)
-        words = [w for w in {w for pair in split.values() for w in pair} if w not in self.known]
+        words = []
+        for word in {w for pair in split.values() for w in pair}.difference(self.known):
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+            else:
+                words.append(word)
         if words:
             ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
             data, ends = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * ID_BYTES
