@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tripmart.llm.runs import checkpointed, sorted_runs, stored
+from tripmart.llm.runs import sorted_runs, stored
 
 WORD, PAIR, TEXT = 0, 1, 2
 END = xxh64_intdigest(b" end of text")  # no word holds a blank
@@ -129,11 +129,12 @@ def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slab_ngrams(slabs: DataFrame, buckets: int) -> DataFrame:
     """``kind, bucket, slab, hashes, counts``: the distinct words and word pairs of
-    every slab by hash bucket. Pairs keep 32 bits, as the bucket tells the rest."""
+    every slab by hash bucket. Pairs keep 32 bits, as the bucket tells the rest.
+    Slabs that are not to be learned from have no counts."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab, *packed in zip(*batch.columns):
+            for slab, learn, *packed in zip(*batch.columns):
                 words, codes = _unpacked(*(value.as_py() for value in packed))
                 found = ((WORD, words, np.bincount(codes), np.uint64), (PAIR, *np.unique(pair_hashes(words[codes]), return_counts=True), np.uint32))
                 for kind, hashes, counts, width in found:
@@ -142,79 +143,50 @@ def slab_ngrams(slabs: DataFrame, buckets: int) -> DataFrame:
                     used = np.flatnonzero(np.diff(starts))
                     spans = [slice(starts[n], starts[n + 1]) for n in used]
                     columns = [pa.array([v] * len(used), k) for v, k in ((kind, pa.int32()), (slab.as_py(), pa.int64()))]
-                    parts = [pa.array([values[s].tobytes() for s in spans], pa.binary()) for values in (hashes, counts)]
+                    parts = [pa.array([values[s].tobytes() for s in spans], pa.binary()) for values in (hashes, counts if learn.as_py() else counts[:0])]
                     yield pa.RecordBatch.from_arrays([columns[0], pa.array(used, pa.int32()), columns[1], *parts], [*KEYS, "slab", "hashes", "counts"])
 
-    return slabs.select("slab", "words", "codes", "tokens").mapInArrow(deal, "kind int, bucket int, slab long, hashes binary, counts binary")
+    return slabs.select("slab", "learn", "words", "codes", "tokens").mapInArrow(deal, "kind int, bucket int, slab long, hashes binary, counts binary")
 
 
-def count_ngrams(ngrams: DataFrame) -> DataFrame:
-    """Counts of words and word pairs, merged per hash bucket.
+def count_and_look_up(ngrams: DataFrame) -> DataFrame:
+    """Count the n-grams of the slabs to learn from and look up those of all slabs, in
+    one task per hash bucket.
 
-    Returns ``kind, bucket, level, entries, total, bits, hashes, counts``: per
-    quantised level the number of n-grams that have just this level, the sum of
-    their counts, and the Bloom filter of those that reach it; and one row of level
-    0 per word bucket with all its word hashes and exact counts."""
+    Returns two kinds of rows. With a ``slab``: ``levels``, the level of each of its
+    n-grams in the bucket as found by probing the filters, and ``counts``, the exact
+    counts of words. Without one: ``entries, total``, the number of n-grams counted at
+    just this ``level`` and the sum of their counts (level 0: all words)."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in sorted_runs(batches, KEYS):
             for lo, hi in zip(starts[:-1], starts[1:]):
                 run = table.slice(lo, hi - lo)
                 kind, bucket = run.column("kind")[0].as_py(), run.column("bucket")[0].as_py()
-                width = np.uint64 if kind == WORD else np.uint32
-                hashes = np.frombuffer(b"".join(run.column("hashes").to_pylist()), width)
-                counts = np.frombuffer(b"".join(run.column("counts").to_pylist()), np.uint32)
-                order = np.argsort(hashes)
-                firsts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
-                counts = np.add.reduceat(counts[order].astype(np.int64), firsts)
-                hashes = hashes[order][firsts].astype(np.uint64)
+                width = np.dtype(np.uint64 if kind == WORD else np.uint32)
+                parts, seen = run.column("hashes").to_pylist(), run.column("counts").to_pylist()
+                learned = np.frombuffer(b"".join(h for h, c in zip(parts, seen) if c), width)
+                known, place = np.unique(learned, return_inverse=True)
+                known, counts = known.astype(np.uint64), np.bincount(place, np.frombuffer(b"".join(seen), np.uint32), len(known)).astype(np.int64)
                 levels = _levels(counts)
-                rows = []
-                if kind == WORD:
-                    rows.append((kind, bucket, 0, len(hashes), int(counts.sum()), None, hashes.tobytes(), counts.tobytes()))
-                for level in range(1, int(levels.max()) + 1):
+                sums = [(0, len(known), int(counts.sum()))] if kind == WORD else []
+                filters = []
+                for level in range(1, int(levels.max(initial=0)) + 1):
                     own = levels == level
-                    rows.append((kind, bucket, level, int(own.sum()), int(counts[own].sum()), bloom_filter(hashes[levels >= level], level).tobytes(), None, None))
-                for row in rows:
-                    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], [*KEYS, "level", "entries", "total", "bits", "hashes", "counts"])
-
-    dealt = ngrams.select(*KEYS, "hashes", "counts").repartition(*KEYS).sortWithinPartitions(*KEYS)
-    return dealt.mapInArrow(merge, "kind int, bucket int, level int, entries long, total long, bits binary, hashes binary, counts binary")
-
-
-def look_up(ngrams: DataFrame, counted: DataFrame) -> DataFrame:
-    """``slab, kind, bucket, levels, counts``: the level of every n-gram of a slab
-    from the filters of its bucket, and the exact counts of words. N-grams go to
-    their bucket, so a task holds the filters of one bucket at a time."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, filters, known, exact = None, [], np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            for row in zip(*batch.columns):
-                kind, bucket, slab, level, bits, hashes, counts = (value.as_py() for value in row)
-                if at != (kind, bucket):
-                    at, filters, known, exact = (kind, bucket), [], np.empty(0, np.uint64), np.empty(0, np.int64)
-                if slab is None and level:
-                    filters.append(np.frombuffer(bits, np.uint8))
-                elif slab is None:
-                    known, exact = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
-                else:
-                    asked = np.frombuffer(hashes, np.uint64 if kind == WORD else np.uint32).astype(np.uint64)
-                    found = None
+                    sums.append((level, int(own.sum()), int(counts[own].sum())))
+                    filters.append(bloom_filter(known[levels >= level], level))
+                rows = [(None, kind, bucket, None, None, *sum_) for sum_ in sums]
+                for slab, part in zip(run.column("slab").to_pylist(), parts):
+                    asked, exact = np.frombuffer(part, width).astype(np.uint64), None
                     if kind == WORD:
-                        place = np.searchsorted(known, asked)
-                        listed = np.isin(asked, known, assume_unique=True)
-                        found = np.zeros(len(asked), dtype=np.int64)
-                        found[listed] = exact[place[listed]]
-                        found = found.tobytes()
-                    values = ((slab, pa.int64()), (kind, pa.int32()), (bucket, pa.int32()), (levels_reached(asked, filters).tobytes(), pa.binary()), (found, pa.binary()))
-                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in values], ["slab", *KEYS, "levels", "counts"])
+                        at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
+                        exact = (np.where(known[at] == asked, counts[at], 0) if len(known) else np.zeros(len(asked), np.int64)).tobytes()
+                    rows.append((slab, kind, bucket, levels_reached(asked, filters).tobytes(), exact, None, None, None))
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["slab", *KEYS, "levels", "counts", "level", "entries", "total"])
 
-    model = counted.select(*KEYS, F.lit(None).cast("long").alias("slab"), "level", "bits", "hashes", "counts")
-    asked = ngrams.select(*KEYS, "slab", F.lit(None).cast("int").alias("level"), F.lit(None).cast("binary").alias("bits"), "hashes", F.lit(None).cast("binary").alias("counts"))
-    order = [*KEYS, F.col("slab").asc_nulls_first(), "level"]
-    return model.union(asked).repartition(*KEYS).sortWithinPartitions(*order).mapInArrow(answer, "slab long, kind int, bucket int, levels binary, counts binary")
+    dealt = ngrams.repartition(*KEYS).sortWithinPartitions(*KEYS)
+    return dealt.mapInArrow(answer, "slab long, kind int, bucket int, levels binary, counts binary, level int, entries long, total long")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", pair_weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -236,8 +208,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     slabs = stored(cut_slabs(rows))
     buckets = max(8, -(-(slabs.agg(F.sum("tokens")).first()[0] or 0) // TOKENS_PER_BUCKET))
-    counted = checkpointed(count_ngrams(slab_ngrams(slabs.where("learn"), buckets)))
-    sizes = {(r["kind"], r["level"]): (r["entries"], r["total"]) for r in counted.groupBy("kind", "level").agg(F.sum("entries").alias("entries"), F.sum("total").alias("total")).collect()}
+    answers = stored(count_and_look_up(slab_ngrams(slabs, buckets)))
+    sizes = {(r["kind"], r["level"]): (r["entries"], r["total"]) for r in answers.where("slab is null").groupBy("kind", "level").agg(F.sum("entries").alias("entries"), F.sum("total").alias("total")).collect()}
     distinct, total = sizes.get((WORD, 0), (0, 0))
     means = np.zeros((2, 65))  # the average count of each level
     for (kind, level), (entries, counts) in sizes.items():
@@ -280,7 +252,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                     ["id", "n_tokens", "n_known", "base_score", "score"],
                 )
 
-    found = look_up(slab_ngrams(slabs, buckets), counted)
+    found = answers.where("slab is not null").select("slab", *KEYS, "levels", "counts")
     texts = slabs.select("slab", F.lit(TEXT).alias("kind"), "ids", "lengths", "words", "codes")
     met = found.unionByName(texts, allowMissingColumns=True).repartition("slab").sortWithinPartitions("slab", *KEYS)
     scored = met.mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double")
