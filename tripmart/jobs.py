@@ -352,11 +352,19 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_warehouse_table(spark: SparkSession, data_dir: str, name: str = "fact_trip") -> DataFrame:
-    """Refresh the warehouse, register its tables as SQL views and read one by name."""
-    warehouse_refresh(spark, data_dir)
+def stored_warehouse(spark: SparkSession, data_dir: str) -> WarehouseStore:
+    """The warehouse refreshed from ``data_dir``; the first call refreshes it. The fact
+    is stored last, so a complete fact means a complete warehouse."""
     store = WarehouseStore(spark, warehouse_root(spark, data_dir))
-    store.register_views()
+    if not path_exists(spark, f"{store.path('fact_trip')}/_SUCCESS"):
+        warehouse_refresh(spark, data_dir)
+    return store
+
+
+def scan_warehouse_table(spark: SparkSession, data_dir: str, name: str = "fact_trip") -> DataFrame:
+    """A table of the stored warehouse by name. All six become SQL views under their
+    own names. Run :func:`warehouse_refresh` to load changed inputs."""
+    stored_warehouse(spark, data_dir).register_views()
     return spark.table(name)
 
 

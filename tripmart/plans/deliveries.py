@@ -1,11 +1,13 @@
 """Adding monthly trip files to a stored warehouse as they are delivered.
 
-The fact has one folder per source file, so a delivery writes its own trips only and
-a redelivered file takes the place of its earlier trips. Hours and trips that are
-stored already keep their ids; new ones are numbered after the highest so far.
+The fact has one folder per source file, divided by pickup month like that of a full
+refresh, so a delivery writes its own trips only, a redelivered file takes the place of
+its earlier trips, and every report reads the warehouse as usual. Hours and trips that
+are stored already keep their ids; new ones are numbered after the highest so far.
 
 A delivery is staged and checked before the warehouse changes. New hours are stored
-before the trips that need them; a delivery that stops in between can be repeated.
+before the trips that need them, and hours that lost their last trip go at the end; a
+delivery that stops in between can be repeated.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from tripmart.operators.keys import sequential_ids
 from tripmart.plans import dimensions as dims
 from tripmart.plans.cleaning import DEFAULT_CONFIG, CleaningConfig, clean_trips
-from tripmart.plans.facts import fact_source, narrow, number_trips
+from tripmart.plans.facts import PARTITION_COLUMN, fact_source, narrow, number_trips
 from tripmart.plans.star import Star
 from tripmart.plans.warehouse import require_valid
 from tripmart.schema import DIM_TIME, FACT_TRIP, SOURCE_COLUMN
@@ -44,8 +46,8 @@ class Delivery:
 def delivered_trips(store: WarehouseStore) -> DataFrame:
     """The stored fact with the source file of every trip."""
     fields = [T.StructField(c.name, c.dtype) for c in FACT_TRIP.columns]
-    schema = T.StructType([*fields, T.StructField(SOURCE_COLUMN, T.StringType())])
-    return store.spark.read.schema(schema).parquet(store.path("fact_trip"))
+    folders = [T.StructField(SOURCE_COLUMN, T.StringType()), T.StructField(PARTITION_COLUMN, T.IntegerType())]
+    return store.spark.read.schema(T.StructType([*fields, *folders])).parquet(store.path("fact_trip")).drop(PARTITION_COLUMN)
 
 
 def start_warehouse(store: WarehouseStore, zones: DataFrame) -> None:
@@ -57,8 +59,8 @@ def start_warehouse(store: WarehouseStore, zones: DataFrame) -> None:
     store.write("dim_pickup_location", locations)
     store.write("dim_dropoff_location", locations)
     store.write("dim_time", spark.createDataFrame([], DIM_TIME.struct()))
-    no_trips = spark.createDataFrame([], FACT_TRIP.struct()).withColumn(SOURCE_COLUMN, F.lit(""))
-    no_trips.write.partitionBy(SOURCE_COLUMN).parquet(store.path("fact_trip"))
+    no_trips = spark.createDataFrame([], FACT_TRIP.struct()).withColumn(SOURCE_COLUMN, F.lit("")).withColumn(PARTITION_COLUMN, F.lit(0))
+    no_trips.write.partitionBy(SOURCE_COLUMN, PARTITION_COLUMN).parquet(store.path("fact_trip"))
 
 
 def _highest(df: DataFrame, id_col: str) -> int:
@@ -94,7 +96,10 @@ def deliver(
         added, hours_added = fact.count(), new_hours.count()
         new_hours.write.mode("append").parquet(store.path("dim_time"))
         own_folder = f"{store.path('fact_trip')}/{SOURCE_COLUMN}={source_file}"
-        fact.select(*FACT_TRIP.column_names).write.mode("overwrite").parquet(own_folder)
+        fact.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(own_folder)
+        used = delivered_trips(store).select("time_id").distinct()
+        if removed and not hours.join(used, "time_id", "left_anti").isEmpty():
+            store.write("dim_time", hours.join(used, "time_id", "left_semi"))
     finally:
         remove_own(spark, stage.root)
     after = delivered_trips(store).agg(F.count(F.lit(1)), F.sum("total_amount").cast("double")).first()

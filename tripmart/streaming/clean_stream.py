@@ -48,7 +48,8 @@ def read_arrived(spark: SparkSession, paths: list[str]) -> DataFrame:
     for schema, files in by_schema.items():
         found = spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*files)
         place = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -2, 2), "/")
-        part = conform_trips(found.withColumn("arrived_as", names[F.url_decode(place)]), F.col("arrived_as"))
+        decoded = F.url_decode(F.replace(place, F.lit("+"), F.lit("%2B")))  # a plus in a path stands for itself
+        part = conform_trips(found.withColumn("arrived_as", names[decoded]), F.col("arrived_as"))
         raw = part if raw is None else raw.unionByName(part)
     return raw
 
