@@ -4,6 +4,7 @@ Every row below is made up for the tests: one valid trip, varied one field at
 a time.
 """
 
+import random
 from datetime import datetime, timedelta
 
 from tripmart.schema import RAW_TRIP_SCHEMA
@@ -45,6 +46,25 @@ def trip(**changes):
     return tuple(row[f.name] for f in RAW_TRIP_SCHEMA.fields)
 
 
+def random_trips(n, seed=1):
+    """Trips between four zones around two midnights, many of them at the same second."""
+    draw = random.Random(seed)
+    start = datetime(2024, 1, 30, 21)
+    return [
+        trip(
+            pickup=start + timedelta(minutes=draw.choice([0, 5, 60, draw.randrange(2000)]), seconds=draw.choice([0, 0, draw.randrange(60)])),
+            seconds=draw.choice([60, 300, 3600, draw.randrange(60, 9000)]),
+            PULocationID=draw.choice([1, 1, 2, 3, 9]),
+            DOLocationID=draw.choice([1, 1, 2, 4]),
+            passenger_count=float(draw.randrange(1, 7)),
+            fare_amount=draw.choice([9.5, 10.0, 10.5, 11.01, 80.0]),
+            trip_distance=draw.choice([0.5, 2.0, 7.5]),
+            source_file=draw.choice(["trips_2024_01", "trips_2024_02"]),
+        )
+        for _ in range(n)
+    ]
+
+
 def raw_frame(spark, rows):
     return spark.createDataFrame(rows, RAW_TRIP_SCHEMA)
 

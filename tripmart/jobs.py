@@ -18,8 +18,9 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.plans import cleaning, deliveries, demand, dimensions, facts, reports, validation
+from tripmart.plans import cleaning, deliveries, demand, dimensions, drift, facts, fleet, reports, routes, validation
 from tripmart.plans.conform import conform
+from tripmart.plans.report_updates import update_reports
 from tripmart.plans.star import Star, build_star, open_star
 from tripmart.plans.warehouse import reconciliation, refresh, stage_star, table_counts
 from tripmart.schema import (
@@ -416,6 +417,50 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast(star(spark, data_dir))
 
 
+def cab_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cabs wait between a drop-off and the zone's next pickup, by hour of day."""
+    return fleet.cab_idle_time(clean(spark, data_dir))
+
+
+def zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones grouped by their demand over the day."""
+    return fleet.zone_groups(spark, clean(spark, data_dir))
+
+
+def fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual and the high-end fare and duration of every route."""
+    return routes.fare_quantiles(star(spark, data_dir))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips priced far from what their route usually costs."""
+    return routes.fare_outliers(clean(spark, data_dir))
+
+
+def ride_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that could have shared a cab, per pickup zone and hour of day."""
+    return routes.ride_pooling(clean(spark, data_dir))
+
+
+def duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated and actual duration of the trips of late March, learned from earlier ones."""
+    return routes.duration_estimates(clean(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of each monthly file compared with the file before."""
+    return drift.delivery_drift(spark, monthly_sources(data_dir))
+
+
+def reports_after_deliveries(spark: SparkSession, delivered: list[tuple[str, str]], zone_rows: DataFrame, root: str) -> DataFrame:
+    """Deliver files (source name and path) in turn to reports stored under the new
+    folder ``root``, and report what each delivery changed in every report."""
+    changes: list[tuple] = []
+    for load_no, (name, path) in enumerate(delivered, 1):
+        changes += [(load_no, *r) for r in update_reports(spark, name, path, zone_rows, root, load_no).collect()]
+    return spark.createDataFrame(changes, "load_no int, report string, row_count bigint, rows_added bigint, rows_removed bigint")
+
+
 def export_reports(s: Star, out_dir: str) -> DataFrame:
     """Write the twelve reports as ``result_q1.csv`` .. ``result_q12.csv`` and
     return ``report, row_count`` (data rows written, header excluded)."""
@@ -513,3 +558,13 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_folder(spark, "stream", data_dir)
     run_clean_stream(spark, data_dir, f"{base}/clean_trips", f"{base}/checkpoint", pattern="trips_*.parquet")
     return clean_stream_output(spark, f"{base}/clean_trips")
+
+
+def live_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the monthly files of ``data_dir`` as a stream of arriving files and return
+    the pickups and revenue per zone and hour after the last one."""
+    from tripmart.streaming.live_demand import current_demand, run_demand_stream
+
+    base = job_folder(spark, "live-demand", data_dir)
+    run_demand_stream(spark, data_dir, f"{base}/counts", f"{base}/checkpoint", pattern="trips_*.parquet")
+    return current_demand(spark, f"{base}/counts", pickup_locations(spark, data_dir))

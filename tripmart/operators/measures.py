@@ -9,6 +9,10 @@ decomposable. Each measure therefore has three parts:
 * ``partial`` - aggregate columns over fact rows,
 * ``merge``   - re-aggregation of those partial columns,
 * ``final``   - the reported value from merged columns.
+
+A fact can also be stored as a summary (:func:`summarise`): rows that agree in some keys
+become one, with counts and sums. :func:`partial_aggregate` reads either form, so every
+report over facts works over summaries too and gives the same result.
 """
 
 from __future__ import annotations
@@ -22,6 +26,14 @@ from pyspark.sql import functions as F
 from tripmart.functions.numeric import exact_mean
 
 
+TRIPS = "trips"  # the column of a summary that counts the fact rows behind a row
+
+
+def row_ratio(numerator: str, denominator: str) -> Column:
+    """The exact ratio of two columns; null where the denominator is 0 or null."""
+    return F.col(numerator).cast("decimal(14,6)") / F.nullif(F.col(denominator), F.lit(0))
+
+
 class Measure:
     """Base class: subclasses define ``parts`` (partial columns by name) and
     ``final``. Every partial column merges by summation."""
@@ -31,14 +43,19 @@ class Measure:
     def parts(self) -> dict[str, Column]:
         raise NotImplementedError
 
+    def summary_parts(self) -> dict[str, Column]:
+        """``parts`` over the rows of a summary."""
+        raise NotImplementedError
+
     def part(self, key: str) -> Column:
         return F.col(f"__{self.name}__{key}")
 
     def part_names(self) -> list[str]:
         return [f"__{self.name}__{k}" for k in self.parts()]
 
-    def partial(self) -> list[Column]:
-        return [expr.alias(f"__{self.name}__{k}") for k, expr in self.parts().items()]
+    def partial(self, of_summary: bool = False) -> list[Column]:
+        parts = self.summary_parts() if of_summary else self.parts()
+        return [expr.alias(f"__{self.name}__{k}") for k, expr in parts.items()]
 
     def merge(self) -> list[Column]:
         return [F.sum(n).alias(n) for n in self.part_names()]
@@ -56,6 +73,9 @@ class Count(Measure):
     def parts(self):
         return {"n": F.count(F.lit(1))}
 
+    def summary_parts(self):
+        return {"n": F.sum(TRIPS)}
+
     def final(self):
         return F.coalesce(self.part("n"), F.lit(0)).cast("bigint").alias(self.name)
 
@@ -71,6 +91,9 @@ class Sum(Measure):
     def parts(self):
         return {"s": F.sum(self.column)}
 
+    def summary_parts(self):
+        return {"s": F.sum(f"sum_{self.column}")}
+
     def final(self):
         return F.round(self.part("s"), self.scale).alias(self.name)
 
@@ -90,6 +113,9 @@ class Mean(Measure):
         v = F.col(self.column).cast("decimal(20,2)")
         return {"s": F.sum(v), "c": F.count(v)}
 
+    def summary_parts(self):
+        return {"s": F.sum(f"sum_{self.column}"), "c": F.sum(f"filled_{self.column}")}
+
     def final(self):
         return exact_mean(self.part("s"), self.part("c"), self.scale).alias(self.name)
 
@@ -108,9 +134,13 @@ class MeanRatio(Measure):
     scale: int = 2
 
     def parts(self):
-        ratio = F.col(self.numerator).cast("decimal(14,6)") / F.nullif(F.col(self.denominator), F.lit(0))
+        ratio = row_ratio(self.numerator, self.denominator)
         return {"s": F.sum(ratio), "c": F.count(ratio)}
 
+    def summary_parts(self):
+        stored = f"{self.numerator}_per_{self.denominator}"
+        return {"s": F.sum(f"sum_{stored}"), "c": F.sum(f"filled_{stored}")}
+
     def unrounded(self) -> Column:
         c = self.part("c")
         return self.part("s") / F.when(c != 0, c.cast("decimal(20,0)"))
@@ -123,8 +153,17 @@ class MeanRatio(Measure):
 
 
 def partial_aggregate(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Measure]) -> DataFrame:
-    """Group ``df`` by ``keys`` and compute the partial columns of ``measures``."""
-    return df.groupBy(*keys).agg(*[c for m in measures for c in m.partial()])
+    """Group ``df``, facts or their summary, by ``keys`` and compute the partial columns
+    of ``measures``."""
+    return df.groupBy(*keys).agg(*[c for m in measures for c in m.partial(TRIPS in df.columns)])
+
+
+def summarise(df: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], ratios: Sequence[tuple[str, str]], *more: Column) -> DataFrame:
+    """One row per value of ``keys``, with what measures over ``columns`` and ``ratios``
+    (numerator and denominator) need; ``more`` are further aggregates to keep."""
+    values = {c: F.col(c).cast("decimal(20,2)") for c in columns} | {f"{a}_per_{b}": row_ratio(a, b) for a, b in ratios}
+    sums = [part for name, v in values.items() for part in (F.sum(v).alias(f"sum_{name}"), F.count(v).alias(f"filled_{name}"))]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(TRIPS), *sums, *more)
 
 
 def merge_aggregate(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Measure]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on; see README for sizing at scale.
 RECOMMENDED_CONF = {
@@ -48,3 +48,12 @@ def job_folder(spark: SparkSession, job: str, key: str) -> str:
     rerun over the same input replaces the same output."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tripmart/{job}/{digest}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for tables that
+    several later steps read."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

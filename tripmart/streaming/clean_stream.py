@@ -18,6 +18,7 @@ or written twice.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,17 +77,17 @@ def clean_batch_writer(output_dir: str, cfg: CleaningConfig = DEFAULT_CONFIG):
     return process
 
 
-def start_clean_stream(
+def start_file_stream(
     spark: SparkSession,
     landing_dir: str,
-    output_dir: str,
     checkpoint_dir: str,
+    process: Callable[[DataFrame, int], None],
     pattern: str = "*.parquet",
     max_files_per_trigger: int = 64,
     available_now: bool = True,
-    cfg: CleaningConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
-    """Start the stream over files matching ``pattern`` in ``landing_dir``.
+    """Start a stream over files matching ``pattern`` in ``landing_dir`` that hands the
+    paths of new ones to ``process``, with the number of the micro-batch.
 
     A micro-batch takes at most ``max_files_per_trigger`` new files (only
     their names reach the driver). With ``available_now`` the query processes
@@ -100,11 +101,32 @@ def start_clean_stream(
         .load(f"{landing_dir.rstrip('/')}/{pattern}")
         .select("path")
     )
-    writer = files.writeStream.foreachBatch(clean_batch_writer(output_dir, cfg)).option("checkpointLocation", checkpoint_dir)
+    writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def start_clean_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    pattern: str = "*.parquet",
+    max_files_per_trigger: int = 64,
+    available_now: bool = True,
+    cfg: CleaningConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    """Start the cleaning stream; see :func:`start_file_stream` for its options."""
+    return start_file_stream(spark, landing_dir, checkpoint_dir, clean_batch_writer(output_dir, cfg), pattern, max_files_per_trigger, available_now)
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a stream over the files at hand has ended; raise if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
 def run_clean_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -114,10 +136,7 @@ def run_clean_stream(
     cfg: CleaningConfig = DEFAULT_CONFIG,
 ) -> None:
     """Process every file currently in ``landing_dir`` and wait for it."""
-    q = start_clean_stream(spark, landing_dir, output_dir, checkpoint_dir, pattern, available_now=True, cfg=cfg)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"clean stream failed: {q.exception()}")
+    wait_for(start_clean_stream(spark, landing_dir, output_dir, checkpoint_dir, pattern, cfg=cfg))
 
 
 def clean_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
