@@ -1,12 +1,17 @@
 """The reports over four made-up trips, worked out by hand."""
 
+import csv
+import io
+import os
 from datetime import date, datetime
 
 import pytest
 
 from cases import raw_frame, trip, zone_frame
+from tripmart import jobs
 from tripmart.plans import cleaning, reports
 from tripmart.plans.star import build_star
+from tripmart.session import job_folder
 
 TRIPS = [
     trip(pickup=datetime(2024, 1, 15, 10)),
@@ -60,6 +65,10 @@ EXPECTED = {
         ("VeriFone Inc.", 1, 1, 6.0, None, 2),
     ],
     reports.airport_share: [(FIRST, 2, 0, 0.0, 19.0, 0.0, 0.0), (SECOND, 1, 0, 0.0, 26.0, 0.0, 0.0), (THIRD, 1, 1, 100.0, 44.0, 44.0, 100.0)],
+    reports.borough_month_change: [("Eastmere", 1, 2, 19.0, None, 2), ("Eastmere", 2, 1, 44.0, 25.0, 1), ("Westvale", 1, 1, 26.0, None, 1)],
+    reports.monthly_revenue_feed: [(1, 45.0), (2, 44.0)],
+    reports.hourly_demand_feed: [(10, "Weekday", 2), (10, "Weekend", 1), (23, "Weekend", 1)],
+    reports.demand_heatmap_feed: [(10, 2, 0, 0, 0, 0, 1, 0), (23, 0, 0, 0, 0, 0, 1, 0)],
 }
 
 
@@ -84,3 +93,51 @@ def test_equal_mean_tips_share_a_rank(spark):
     ranks = {r.payment_type: r.tip_percentage_rank for r in reports.tip_ranking(star_of(spark, trips)).collect()}
     assert sorted(ranks.values()) == [1, 1, 3]
     assert ranks["Cash"] == ranks["Credit card"] == 1
+
+
+@pytest.fixture()
+def folder(spark, scratch):
+    """The four trips as monthly files, with the zone list."""
+    for month, (name, path) in enumerate(jobs.monthly_sources(scratch).items(), 1):
+        raw_frame(spark, [t for t in TRIPS if t[2].month == month]).drop("source_file").write.parquet(path)
+    zone_frame(spark, ZONES).write.parquet(f"{scratch}/zone_lookup.parquet")
+    return scratch
+
+
+def as_read(value):
+    """A value as the text of a CSV field, numbers without trailing zeros."""
+    return "" if value is None else f"{value:g}" if isinstance(value, (int, float)) else str(value)
+
+
+def as_written(field):
+    try:
+        return f"{float(field):g}"
+    except ValueError:
+        return field
+
+
+@pytest.mark.parametrize("job, name", [(jobs.export_all_reports, "export"), (jobs.end_to_end_run, "end-to-end")], ids=["export", "end_to_end"])
+def test_exported_files_hold_the_reports(spark, folder, job, name):
+    counts = {r.report: r.row_count for r in job(spark, folder).collect()}
+    out = f"{job_folder(spark, name, folder)}/reports"
+
+    def files():
+        return {f: open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.endswith(".csv") and f[0] != "."}
+
+    first = files()
+    assert set(first) == {f"result_q{n}.csv" for n in range(1, 13)} and set(counts) == {f[:-4] for f in first}
+    for report, builder in reports.REPORTS:
+        _, *rows = csv.reader(io.StringIO(first[f"{report}.csv"].decode(), newline=""))
+        assert [[as_written(v) for v in r] for r in rows] == [[as_read(v) for v in r] for r in EXPECTED[builder]], report
+        assert counts[report] == len(rows)
+    if job is jobs.export_all_reports:
+        job(spark, folder)
+        assert files() == first
+
+
+def test_star_view_names_everything(spark, folder):
+    row = jobs.trip_star_view(spark, folder).where("pickup_zone = 'Zone 3 Airport'").collect()
+    assert len(row) == 1 and tuple(row[0])[1:18] == (
+        THIRD, 2024, 1, 2, 3, 10, 6, True, "Zone 3 Airport", "Eastmere", "Zone 2", "Westvale", CITY, "Cash", "Cash", "Creative Mobile Technologies", row[0].service_type
+    )
+    assert [float(v) for v in tuple(row[0])[18:]] == [40.0, 0.0, 44.0, 12.0, 1.0, 40.0]
