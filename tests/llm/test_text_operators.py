@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import time
 import re
 
 import numpy as np
@@ -14,7 +15,7 @@ from corpus_pipeline import drop_near_duplicates
 from tripmart.llm import repeated_passages
 from tripmart.llm.jobs import tokenizer_json
 from tripmart.llm.language_id import UNDETERMINED, fit_profiles
-from tripmart.llm.main_text import main_texts
+from tripmart.llm.main_text import block_texts, main_texts, parse
 from tripmart.llm.ngram_scoring import score_texts
 from tripmart.llm.packing import TokenBytes, best_two_fit, pack_documents
 from tripmart.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymised
@@ -234,6 +235,36 @@ def test_templates_go_before_the_article_is_chosen(spark):
     assert page_texts(spark, pages) == {i: f"Text {i}" if i < 6 else f"The long text {i}" for i in range(9)}
 
 
+def test_classes_around_the_article_do_not_delete_it(spark):
+    text, comments = "A long enough text. " * 5, "<div class='comments'><article>Nice!</article></div>"
+    frames = [
+        "<div class='content has-sidebar'><article>{}</article>" + comments + "</div>",
+        "<article class='post comments-open'>{}</article>" + comments,
+        "<div id='page' class='no-sidebar'><div class='nav'>Menu</div><p>{}</div>",
+        "<form action='/'><main><div class='share-bottom'><p>{}</p></div></main>" + comments + "</form>",
+        "<article><p>{}<form><p>Your name</form></article>",
+    ]
+    pages = [(i, None, f.format(text)) for i, f in enumerate(frames)] + [(9, None, "<p>So <math><mi>x</mi>=<mn>2</mn></math> holds")]
+    assert page_texts(spark, pages) == {**{i: text.strip() for i in range(len(frames))}, 9: "So x=2 holds"}
+
+
+def test_an_article_at_several_addresses_stays(spark):
+    text = "<div><div>The first part of it.</div><p>And then the second, which is longer.</div>"
+    pages = [(i, "//a.example", f"<article>{text}</article><p>Line {i}") for i in range(5)]
+    pages += [(i, "//b.example", f"{text}<p>Line {i}") for i in range(5, 10)]
+    both = "The first part of it.\nAnd then the second, which is longer."
+    assert page_texts(spark, pages) == {i: both if i < 5 else f"{both}\nLine {i}" for i in range(10)}
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    for piece in ("<a ", "<a '", '<b title="', "<", "</i", "<b><p></i>", "<b>", "<!-", "<li><ul>"):
+        started = time.process_time()
+        parse(f"<p>Text {piece * 40_000}")
+        assert time.process_time() - started < 8, piece
+    broken = parse("<p>One <a title='1 > 0'>two</a> <a href='x <b>three</b> 4 < 5")
+    assert block_texts(broken, frozenset()) == ["One two <a href='x three 4 < 5"]
+
+
 def test_main_texts(spark):
     menu = "<div><span>Start</span> <a href='/'>All pages</a></div>"
     pages = [(i, f"https://host.example/{i}", f"<body>{menu}<div><p>Text {i} &amp; more<p>Second {i}</div><ul class='site-menu'><li>x</ul>") for i in range(9)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -14,10 +15,10 @@ from xxhash import xxh64_intdigest
 from tripmart.llm.runs import checkpointed
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style template noscript iframe object svg math title textarea select".split())
-FURNITURE = frozenset("head nav header footer aside form button menu dialog".split()) | RAW
+RAW = frozenset("script style template noscript iframe object svg annotation annotation-xml title textarea select".split())
+FURNITURE = frozenset("head nav header footer aside button menu dialog".split()) | RAW
 CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd blockquote pre table thead tbody tfoot tr td th figure figcaption".split())
-BLOCKS = CONTENT | FURNITURE | frozenset("html body main article section div address details summary hr fieldset caption".split())
+BLOCKS = CONTENT | FURNITURE | frozenset("html body main article section div form address details summary hr fieldset caption".split())
 # Tags whose end may be left out: a start tag of the set closes the open one.
 CLOSED_BY = {
     "p": BLOCKS,
@@ -36,26 +37,34 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead related share sharing social "
     "comment comments respond disqus popup modal login signup".split()
 )
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+TOKEN, BROKEN_TOKEN = (
+    re.compile(
+        r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+        rf"((?:[^>\"'{less}]|\"[^\"{less}]*\"|'[^'{less}]*')*+)>",
+        re.S,
+    )
+    for less in ("", "<")
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 SPACE = re.compile(r"\s+")
+TAG_START = re.compile("</?[a-zA-Z]")
 
 MIN_PAGES = 4
+MOST = 0.75  # of a page's text: a subtree with more is what the page is about, however often it recurs
+TEASER = 0.25  # of a page's text: an article with less does not tell where the main text is
 
 
 class Element:
     """An element of a page: its tag, its children (elements and strings), and
     whether markup alone shows that it is no part of the article."""
 
-    __slots__ = ("tag", "children", "furniture", "hash")
+    __slots__ = ("tag", "children", "furniture", "hash", "size")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
         self.tag = tag
         self.children: list[Element | str] = []
-        self.furniture = tag in FURNITURE or bool(attributes) and tag not in ("html", "body") and _marked(attributes)
-        self.hash = 0
+        self.furniture = tag in FURNITURE or tag == "form" or bool(attributes) and tag not in ("html", "body") and _marked(attributes)
+        self.hash = self.size = 0
 
 
 def _marked(attributes: str) -> bool:
@@ -67,26 +76,37 @@ def _marked(attributes: str) -> bool:
 
 
 def parse(html: str) -> Element:
-    """The element tree of a page. Unclosed and stray tags are tolerated."""
+    """The element tree of a page. Unclosed and stray tags are tolerated: once a tag
+    has no end, the rest of the page is read with tags that end before the next one
+    starts, and a mere ``<`` is text. This takes time in proportion to the page."""
     root = Element("html")
-    stack, at = [root], 0
-    while match := TOKEN.search(html, at):
-        if match.start() > at:
-            stack[-1].children.append(html[at : match.start()])
+    stack, at, token, opened = [root], 0, TOKEN, Counter()
+    while (start := html.find("<", at)) >= 0:
+        match = token.match(html, start)
+        if not match and token is TOKEN and TAG_START.match(html, start):
+            token = BROKEN_TOKEN
+            match = token.match(html, start)
+        if start > at or not match:
+            stack[-1].children.append(html[at : start + (not match)])
+        if not match:
+            at = start + 1
+            continue
         at = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if opened[tag]:
+                while (closed := stack.pop().tag) != tag:
+                    opened[closed] -= 1
+                opened[tag] -= 1
             continue
         while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         if tag in BLOCKS:  # a block also ends a paragraph that is open around inline tags
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == "p":
+                    opened.subtract(e.tag for e in stack[depth:])
                     del stack[depth:]
                     break
                 if stack[depth].tag in BLOCKS:
@@ -98,11 +118,42 @@ def parse(html: str) -> Element:
             at = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     if at < len(html):
         stack[-1].children.append(html[at:])
+    spare_article(root)
     return root
 
 
+def spare_article(root: Element) -> None:
+    """Measure the text of every element, and take back the marks of those around the
+    article: a class may say ``has-sidebar`` of the whole page. The article is the
+    largest ``article`` or, without any, ``main``; if that holds little of the text,
+    elements that hold most of it are spared instead."""
+    order, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        order.append(element)
+        waiting += [c for c in element.children if isinstance(c, Element) and c.tag not in FURNITURE]
+    for element in reversed(order):
+        element.size = sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.children)
+    marked = [e for e in order if e.furniture]
+    if not marked:
+        return
+    articles = [e for e in order if e.tag == "article"] or [e for e in order if e.tag == "main"]
+    article = max(articles, key=lambda e: e.size, default=None)
+    if article is None or article.size < TEASER * root.size:
+        around = {id(e) for e in order if e.size > root.size / 2}
+    else:
+        around = {id(article)}
+        for element in reversed(order):
+            if any(id(c) in around for c in element.children):
+                around.add(id(element))
+    for element in marked:
+        if id(element) in around:
+            element.furniture = False
+
+
 def outermost(root: Element, tag: str, templates: frozenset[int]) -> list[Element]:
     """The outermost elements of a tag that are no furniture and in no template, in
     page order."""
@@ -141,6 +192,19 @@ def hash_subtrees(root: Element) -> set[int]:
     return found
 
 
+def without_main_part(root: Element, templates: frozenset[int]) -> frozenset[int]:
+    """``templates`` less the subtrees that hold most of the page's text, and less all
+    that these consist of: the same article may stand at several addresses."""
+    waiting, kept = [(root, False)], set()
+    while waiting:
+        element, inside = waiting.pop()
+        inside = inside or element.hash in templates and element.size > MOST * root.size
+        if inside:
+            kept.add(element.hash)
+        waiting += [(c, inside) for c in element.children if isinstance(c, Element)]
+    return templates - kept
+
+
 def block_texts(top: Element, templates: frozenset[int]) -> list[str]:
     """Texts of the blocks below ``top`` in page order, without furniture and
     without subtrees whose hash is in ``templates``."""
@@ -198,7 +262,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     white space collapsed. Null or empty pages give an empty text.
 
     Scripts, menus, forms, comments and the like go by their tags, roles, classes
-    and ids. Templates go by repetition, before the article is looked for: the
+    and ids, but never an element around the article itself. Templates go by repetition, before the article is looked for: the
     subtrees of the whole page are hashed, and those
     that occur on at least ``min_pages`` different pages of a host are deleted from
     all its pages. Pages of the same text
@@ -227,7 +291,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                 root = parse(html.as_py() or "")
                 if remove.as_py():
                     hash_subtrees(root)
-                templates = frozenset(h % 2**64 for h in remove.as_py() or ())
+                templates = without_main_part(root, frozenset(h % 2**64 for h in remove.as_py() or ()))
                 texts.append(article_text(root, templates))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
