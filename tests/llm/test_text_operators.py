@@ -173,6 +173,28 @@ def test_dates_with_a_time_or_of_one_digit():
     assert pseudonymise("31/4/2001 2001-02-28Tx", b"key")[1] == 0
 
 
+def test_a_date_has_one_pseudonym_however_written():
+    year, month, day = pseudonymise("2001-02-03", b"key")[0].split("-")
+    assert pseudonymise("3/2/2001, 03.02.2001", b"key")[0] == f"{int(day)}/{int(month)}/{year}, {day}.{month}.{year}"
+    year, month, day = pseudonymise("2001-12-31", b"key")[0].split("-")
+    assert pseudonymise("12/31/2001 31/12/2001", b"key") == (f"{month}/{day}/{year} {day}/{month}/{year}", 2)
+
+
+def test_national_phone_numbers_are_linked_and_plain_numbers_stay():
+    new = pseudonymise("+1 (555) 010-9999", b"key")[0]
+    assert pseudonymise("call (555) 010-9999 or 555-010-9999.", b"key") == (f"call {new[3:]} or {new[4:7]}-{new[9:]}.", 2)
+    for plain in ("5550109999", "555 010 9999", "1-555-010-9999-2", "pages 555-010", "555.010.99990", "(555) 0109"):
+        assert pseudonymise(plain, b"key") == (plain, 0)
+
+
+def test_sources_without_text_are_not_repeated(spark):
+    frame = docs(spark, [words(i, 20) for i in range(1000)] + [None] * 6 + [""] * 4, lambda i: "a" if i < 1000 else "empty")
+    for weights in (None, {"a": 1, "empty": 1}):
+        count = {r.source: r["count"] for r in mix_sources(frame, weights=weights).groupBy("source").count().collect()}
+        assert 850 < count["a"] < 1150 and count.get("empty", 0) < 30
+    assert mix_sources(frame, weights={"a": 1}).where("source = 'empty'").isEmpty()
+
+
 def test_mixing_reaches_the_shares(spark):
     texts = [words(i, 4) for i in range(3000)]
     frame = docs(spark, texts, lambda i: None if i % 3 else "small" if i % 30 == 0 else "b")

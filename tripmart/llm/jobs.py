@@ -9,6 +9,7 @@ production settings, to the whole table it is meant for: ``documents``
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ def tokenizer_json() -> str:
 
 
 def pseudonym_key() -> str:
-    """The secret key for pseudonyms; set PSEUDONYM_KEY in production."""
+    """The secret key for pseudonyms, from PSEUDONYM_KEY. Without it a public one serves
+    for trials, with a warning."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo these pseudonyms", stacklevel=2)
     return os.environ.get("PSEUDONYM_KEY", "not a secret: set PSEUDONYM_KEY")
 
 
@@ -137,10 +141,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
-def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of another label that every hundredth vector could be taken for, beside
-    its nearest rows of the same label. One label in seven is off by one, as in data
-    labelled by hand."""
-    vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole_numbers("embedding", 256).alias("vector")), "id % 100 = 0")
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Rows of another label that every hundredth vector of ``vec_id, label, embedding``
+    could be taken for, beside its nearest rows of the same label."""
+    usable = vectors.where(is_usable("embedding"))
+    return hard_negatives(usable.select(F.col("vec_id").alias("id"), "label", whole_numbers("embedding", 256).alias("vector")), "id % 100 = 0")

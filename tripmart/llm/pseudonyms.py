@@ -97,32 +97,35 @@ def _address(match: re.Match, key: bytes) -> str | None:
     return ".".join(str(low + m) for (low, _), m in zip(spans, moved))
 
 
-def _form(month: str, day: str) -> str:
-    """How month and day are written: of one digit, with a leading zero, or above 9.
-    The last two are one form where both have two digits."""
-    return "" if len(month) == len(day) == 2 else "".join("1" if len(part) == 1 else "0" if part[0] == "0" else "2" for part in (month, day))
-
-
 @cache
-def _days(form: str) -> list[int]:
-    """The days, counted from the first one, that can be written in a form."""
+def _days(month_digits: int, day_digits: int) -> list[int]:
+    """The days, counted from the first one, whose month and day have so many digits."""
     days = [datetime.date.fromordinal(FIRST_DAY + i) for i in range(DAYS)]
-    return [i for i, day in enumerate(days) if all((part > 9) == (f == "2") for part, f in zip((day.month, day.day), form))]
+    return [i for i, day in enumerate(days) if (len(str(day.month)), len(str(day.day))) == (month_digits, day_digits)]
 
 
 def _date(match: re.Match, key: bytes) -> str | None:
-    year, month, day = (match[g] for g in (("y", "m", "d") if match["y"] else ("y2", "m2", "d2")))
-    try:
-        at = datetime.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
-    except ValueError:
-        return None
-    if not 0 <= at < DAYS:
-        return None
-    form = _form(month, day)
-    days = _days(form)
-    moved = datetime.date.fromordinal(FIRST_DAY + days[permute(bisect_left(days, at), len(days), key, "date" + form)])
-    month, day = str(moved.month).zfill(len(month)), str(moved.day).zfill(len(day))
-    return match["s"].join((str(moved.year), month, day)) if match["y"] else match["s2"].join((day, month, str(moved.year)))
+    """A date as another one whose month and day need as many digits, written the same
+    way. It depends on the day alone, not on how it is written: year first, day first,
+    or month first where that is the only reading."""
+    if match["y"]:
+        parts, mark, readings = (match["y"], match["m"], match["d"]), match["s"], ("ymd",)
+    else:
+        parts, mark, readings = (match["d2"], match["m2"], match["y2"]), match["s2"], ("dmy", "mdy")
+    for order in readings:
+        part = dict(zip(order, map(int, parts)))
+        try:
+            day = datetime.date(part["y"], part["m"], part["d"])
+        except ValueError:
+            continue
+        if not 0 <= day.toordinal() - FIRST_DAY < DAYS:
+            return None
+        digits = len(str(day.month)), len(str(day.day))
+        days = _days(*digits)
+        moved = datetime.date.fromordinal(FIRST_DAY + days[permute(bisect_left(days, day.toordinal() - FIRST_DAY), len(days), key, "date%d%d" % digits)])
+        fresh = {"y": moved.year, "m": moved.month, "d": moved.day}
+        return mark.join(str(fresh[c]).zfill(len(old)) for c, old in zip(order, parts))
+    return None
 
 
 def _phone(match: re.Match, key: bytes) -> str | None:
@@ -159,6 +162,11 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]], ..
         re.compile(r"(?<![\w+])(?P<country>\+(?:1|[2-9]\d{0,2})[ .-]?)(?P<number>(?:(?<=\+1)|(?<=\+1[ .-]))\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)", re.A),
         _phone,
     ),
+    (
+        "national",
+        re.compile(r"(?<![\w+.-])(?P<country>)(?P<number>\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<s>[.-])\d{3}(?P=s)\d{4})(?![\w-]|\.\d)", re.A),
+        _phone,
+    ),
 )
 
 
@@ -186,7 +194,8 @@ def pseudonymised(text: Column, key: str) -> Column:
     """``struct<text string, replaced int>``: a text column with personal data
     replaced by keyed pseudonyms of the same format and length.
 
-    Replaced are e-mail addresses, IP addresses, international phone numbers, card
+    Replaced are e-mail addresses, IP addresses, phone numbers (international, or of
+    ten digits in the usual groups), card
     numbers with a right check digit (which the pseudonym has too), real calendar
     dates and values assigned to a name such as token or password. A value of a
     given format always gets the same pseudonym under one ``key``, so mentions stay

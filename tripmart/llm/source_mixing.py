@@ -30,15 +30,15 @@ def poisson_cdf(rate: Column) -> Column:
 def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[str, float] | None, flattening: float) -> DataFrame:
     """``source, draws, cdf``: how often a document of each source should appear, as
     a number of Poisson draws and the distribution of each."""
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.greatest(F.sum(F.length(text_col)), F.lit(1)).cast("double").alias("chars"))
+    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.coalesce(F.sum(F.length(text_col)), F.lit(0)).cast("double").alias("chars"))
     if weights is None:
         weight = F.pow("chars", F.lit(flattening))
     else:
         listed = F.create_map(*(F.lit(x) for source, w in weights.items() for x in (source, float(w)))) if weights else None
         weight = F.coalesce(F.element_at(listed, F.col("source").cast("string")), F.lit(0.0)) if weights else F.lit(0.0)
-    weighed = sizes.withColumn("weight", weight)
+    weighed = sizes.withColumn("listed", weight > 0 if weights is not None else F.lit(True)).withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0))
     totals = weighed.agg(F.sum("chars").alias("all_chars"), F.greatest(F.sum("weight"), F.lit(1e-300)).alias("all_weight"))
-    rate = F.col("all_chars") * F.col("weight") / F.col("all_weight") / F.col("chars")
+    rate = F.when(F.col("chars") > 0, F.col("all_chars") * F.col("weight") / F.col("all_weight") / F.nullif("chars", F.lit(0.0))).otherwise(F.col("listed").cast("double"))
     rated = weighed.join(totals, how="inner").select("source", rate.alias("rate"))
     draws = F.greatest(F.ceil(F.col("rate") / F.lit(DRAWN_RATE)), F.lit(1)).cast("int")
     return rated.withColumn("draws", draws).select("source", "draws", poisson_cdf(F.col("rate") / F.col("draws")).alias("cdf"))
@@ -65,8 +65,9 @@ def mix_sources(
     source's rate as the mean, at a number hashed from ``seed``, id and text (the
     sum of several such draws where the rate is high): the same rows and seed always give the same mixture, however they are partitioned.
     Returns the columns of ``docs``, one row per copy, in random order. A null
-    source is a source of its own; null text has no characters. An empty table
-    gives an empty result.
+    source is a source of its own; null text has no characters. A source without any
+    text takes no share, and its documents appear once on average. An empty table gives an
+    empty result.
     """
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     # Stored, so that Spark knows its size: it then broadcasts a short list of sources
