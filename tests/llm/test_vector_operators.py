@@ -40,6 +40,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
         assert found[i][1] <= i and all(found[j][1] == found[i][1] for j in others)
 
 
+def test_close_pairs_are_found_with_the_usual_settings(spark):
+    """Pairs at a cosine just above the limit, among many other vectors."""
+    draw = np.random.default_rng(12)
+    pairs = []
+    for _ in range(1000):
+        a, b = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
+        pairs += [a, 0.9501 * a + (1 - 0.9501**2) ** 0.5 * b]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>")
+    found = {r.id: r.component for r in embedding_components(frame).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, 2000, 2)) >= 990
+    assert all(c in (i, i - 1) for i, c in found.items())
+
+
 def test_best_products_match_all_rows(spark):
     rows, frame = table(spark)
     vectors = quantised(frame, "vec_id", "embedding", 64)

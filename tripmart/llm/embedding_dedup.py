@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.runs import bucket_blocks, checkpointed, sorted_runs
+from tripmart.llm.runs import bucket_blocks, checkpointed, joined, sorted_runs
 
 MISS_RATE = 1e-3
 ROWS_PER_BUCKET = 16
@@ -147,13 +147,13 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
         return given.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     found = checkpointed(found)
     weights = found.groupBy("id").agg(F.sum("weight").alias("weight"))
-    components = connected_components(found, "id", "link")
+    components = connected_components(found, "id", "link", large_groups=True)
     labelled = (
         groups.join(weights, "id", "left")
         .join(components, "id", "left")
         .select("vector", F.col("copies") - 1 + F.coalesce("weight", F.lit(0)), F.coalesce("component", "id"))
         .toDF("vector", "n_links", "component")
     )
-    return given.join(labelled, "vector", "left").select(
+    return joined(given, labelled, "vector", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component")
     )

@@ -84,6 +84,20 @@ def bucket_blocks(members: DataFrame, keys: list[str], member: str | Column, max
     return blocks.repartition(*order).sortWithinPartitions(*order)
 
 
+COMMON_KEYS = 100
+
+
+def joined(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per ``key``, also where
+    a few keys have most rows. The values of the ``COMMON_KEYS`` most common keys are
+    broadcast to their rows; the others meet in a shuffle, where no key is left with more
+    than one row in so many."""
+    common = F.broadcast(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(COMMON_KEYS).select(key))
+    known = F.broadcast(values.join(common, key, "left_semi"))
+    often = rows.join(common, key, "left_semi").join(known, key, how)
+    return often.unionByName(rows.join(common, key, "left_anti").join(values, key, how))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, as compressed Parquet files in the session's
     checkpoint folder: smaller than a checkpoint where the table is large."""
