@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tripmart.llm import embedding_dedup
+from tripmart.llm import embedding_dedup, topk_search
 from tripmart.llm.components import connected_components
 from tripmart.llm.embedding_dedup import embedding_components
 from tripmart.llm.topk_search import quantised, top_inner_products
@@ -63,3 +63,28 @@ def test_best_products_match_all_rows(spark):
         scores = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:6]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_distant_annuli_are_not_searched(spark, monkeypatch):
+    """Tight groups of vectors, far from each other: a query needs those near its own."""
+    draw = np.random.default_rng(5)
+    centres = np.linalg.qr(draw.standard_normal((16, 16)))[0][:10] * 3
+    rows = [(i, (centres[i % 10] + 0.02 * draw.standard_normal(16)).tolist()) for i in range(600)]
+    vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", 64)
+    shares, plain = [], topk_search.annuli_in_reach
+
+    def counted(queries, annuli):
+        found = plain(queries, annuli)
+        shares.append(found.count() / (annuli.count() * queries.select("query_group").distinct().count()))
+        return found
+
+    monkeypatch.setattr(topk_search, "annuli_in_reach", counted)
+    monkeypatch.setattr(topk_search, "QUERY_GROUP_ROWS", 6)
+    found = top_inner_products(vectors, vectors.where("id % 20 = 3"), k=5, pivots=30, annulus_rows=30).collect()
+    assert shares[0] < 0.5
+    cells = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows}
+    want = []
+    for q in range(3, 600, 20):
+        scores = sorted((-int(cells[q] @ v), i) for i, v in cells.items() if i != q)[:5]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found)) == want

@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.runs import checkpointed, sorted_runs
 
-PIVOTS = 32
+PIVOTS = 32  # at least; large tables get one per ANNULUS_ROWS rows
+MAX_PIVOTS = 1_024
 ANNULUS_ROWS = 2_000
 QUERY_GROUP_ROWS = 2_000
 SLACK = 1e-6
@@ -51,6 +52,27 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))[:k]]
 
 
+def _meets() -> Column:
+    """True if a row of the annulus may lie within a query's reach, by the triangle
+    inequality on their distances from the annulus's pivot."""
+    at = F.get("away", F.col("ring"))
+    return (F.col("outer") >= at - F.col("reach")) & (F.col("inner") <= at + F.col("reach"))
+
+
+def annuli_in_reach(queries: DataFrame, annuli: DataFrame) -> DataFrame:
+    """``query_group`` and the columns of ``annuli`` (``annulus, ring, inner, outer``):
+    the annuli that at least one query of the group (``query_group, away, reach``) has
+    to search. Bounds of whole groups come first, so that few pairs are left to judge
+    query by query."""
+    bounds = (
+        queries.select("query_group", "reach", F.posexplode("away").alias("ring", "at"))
+        .groupBy("query_group", "ring")
+        .agg(F.min(F.col("at") - F.col("reach")).alias("low"), F.max(F.col("at") + F.col("reach")).alias("high"))
+    )
+    near = bounds.join(annuli, "ring").where("outer >= low and inner <= high").select("query_group", *annuli.columns)
+    return near.join(queries.select("query_group", "away", "reach"), "query_group").where(_meets()).select(near.columns).distinct()
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = PIVOTS, annulus_rows: int = ANNULUS_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product, per query.
 
@@ -63,13 +85,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, pivo
     vectors at distance M from the origin; nearness to a query is then the order
     by inner product. Every vector is keyed by its nearest pivot and its distance
     from it, and annuli of about ``annulus_rows`` neighbours in that order form
-    the index. Queries are searched in groups: first in the annulus of their own
-    pivot that lies closest, which bounds the distance of the k-th result; the
-    triangle inequality rules out all annuli beyond that bound, and the others are
-    searched for rows that reach it.
-
-    The pivots are rows drawn by hash; any choice gives the same result. Only
-    pivots and per-pivot totals come to the driver.
+    the index. Queries travel in groups. Each is searched first in a close annulus of
+    its own pivot and in one of the group's main pivot, which bounds the distance of
+    its k-th result; the triangle inequality rules out all annuli beyond that bound,
+    and the others are searched for rows that reach it.
+
+    The pivots are rows drawn by hash, ``pivots`` or one per ``annulus_rows`` rows if
+    that is more, up to ``MAX_PIVOTS``; any choice gives the same result. Only pivots
+    and per-pivot totals come to the driver.
     """
     lengths = [r[0] for r in queries.select(F.size("vector")).distinct().collect()]
     found = vectors.sparkSession.createDataFrame([], RESULT)
@@ -81,9 +104,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, pivo
 
 def _search_equal_lengths(vectors: DataFrame, queries: DataFrame, k: int, pivots: int, annulus_rows: int) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    longest = vectors.agg(F.max(square)).first()[0]
+    longest, rows = vectors.agg(F.max(square), F.count(F.lit(1))).first()
     if longest is None:
         return vectors.sparkSession.createDataFrame([], RESULT)
+    pivots = max(pivots, min(MAX_PIVOTS, rows // annulus_rows))
     drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     centre = np.array([r["vector"] for r in drawn], dtype=np.float64)
     centre = np.hstack([centre, np.sqrt(np.maximum(longest - (centre**2).sum(1), 0))[:, None]])
@@ -122,14 +146,14 @@ def _search_equal_lengths(vectors: DataFrame, queries: DataFrame, k: int, pivots
     step = F.least(F.floor((F.col("distance") - F.col("inner")) / (F.col("outer") - F.col("inner") + F.lit(SLACK)) * steps), steps - 1)
     stepped = points.join(spans, "pivot").select("id", "vector", "pivot", "distance", step.alias("step"))
     parts = stepped.groupBy("pivot", "step").agg(
-        F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.ceil(F.count(F.lit(1)) / F.lit(annulus_rows)).alias("parts")
+        F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.count(F.lit(1)).alias("n"), F.ceil(F.count(F.lit(1)) / F.lit(annulus_rows)).alias("parts")
     )
     part = F.pmod(F.xxhash64("id"), "parts")
     name = lambda p: F.xxhash64("pivot", "step", p)
     index = stepped.join(parts.select("pivot", "step", "parts"), ["pivot", "step"]).select("id", "vector", name(part).alias("annulus"))
     annuli = checkpointed(
         parts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("pivot", "inner", "outer", name(F.col("part")).alias("annulus"))
+        .select(name(F.col("part")).alias("annulus"), F.col("pivot").alias("ring"), "inner", "outer", (F.col("n") / F.col("parts")).alias("size"))
     )
 
     # Query groups: neighbours by pivot, about QUERY_GROUP_ROWS together.
@@ -143,11 +167,11 @@ def _search_equal_lengths(vectors: DataFrame, queries: DataFrame, k: int, pivots
     group = F.floor((lookup(before) + F.pmod(F.xxhash64("id"), lookup(per_pivot))) / F.lit(QUERY_GROUP_ROWS))
     asked = checkpointed(asked.withColumn("query_group", group))
 
-    def search(pairs: DataFrame, bounded: DataFrame) -> DataFrame:
-        """Best ``k`` rows per query and annulus for ``query_group, annulus``
-        pairs, if they score at least the query's ``bound``."""
+    def search(pairs: DataFrame, asked: DataFrame, wanted: Column) -> DataFrame:
+        """Best ``k`` rows per query for ``query_group, annulus`` pairs, if they score
+        at least the query's ``bound``. A query skips annuli that are not ``wanted``."""
         rows = pairs.join(index, "annulus").select("query_group", "annulus", F.lit(0).alias("role"), "id", "vector", F.lit(0).cast("long").alias("bound"))
-        wants = pairs.join(bounded, "query_group").select("query_group", "annulus", F.lit(1).alias("role"), "id", "vector", "bound")
+        wants = pairs.join(asked, "query_group").where(wanted).select("query_group", "annulus", F.lit(1).alias("role"), "id", "vector", "bound")
         keys = ["query_group", "annulus"]
         met = rows.unionByName(wants).repartition(*keys).sortWithinPartitions(*keys, "role")
 
@@ -170,28 +194,23 @@ def _search_equal_lengths(vectors: DataFrame, queries: DataFrame, k: int, pivots
                     columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)]
                     yield pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
 
-        return met.mapInArrow(compare, "query_id long, id long, score long")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        found = met.mapInArrow(compare, "query_id long, id long, score long")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     lowest = F.lit(-(2**63)).cast("long")
-    own = asked.groupBy("query_group", "pivot").agg(F.avg("distance").alias("at"), F.count(F.lit(1)).alias("n"))
-    own = own.groupBy("query_group").agg(F.max_by(F.struct("pivot", "at"), "n").alias("home")).select("query_group", "home.*")
+    own = asked.groupBy("query_group", F.col("pivot").alias("ring")).agg(F.avg("distance").alias("at"), F.count(F.lit(1)).alias("n"))
+    main = own.groupBy("query_group").agg(F.max_by("ring", "n").alias("main"))
     gap = F.abs((F.col("inner") + F.col("outer")) / 2 - F.col("at"))
-    home = own.join(annuli, "pivot").groupBy("query_group").agg(F.min_by("annulus", gap).alias("annulus"))
-    first = search(home, asked.withColumn("bound", lowest))
-    reached = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    bounded = asked.join(reached.select(F.col("query_id").alias("id"), "kth"), "id", "left").withColumn("bound", F.coalesce("kth", lowest))
-    bounded = checkpointed(bounded)
+    closest = F.min_by("annulus", F.struct(F.col("size") <= k, gap)).alias("annulus")
+    home = own.join(annuli, "ring").groupBy("query_group", "ring").agg(closest).join(main, "query_group")
+    first = search(home, asked.withColumn("bound", lowest), (F.col("ring") == F.col("pivot")) | (F.col("ring") == F.col("main")))
+    reached = first.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
 
     # A vector that scores at least the bound lies within `reach` of the query.
     reach = F.when(F.col("kth").isNull(), F.lit(float("inf"))).otherwise(
         F.sqrt(F.greatest(F.col("square") + F.lit(float(longest)) - 2.0 * F.col("kth"), F.lit(0.0))) * (1 + SLACK) + SLACK
     )
-    rings = (
-        bounded.select("query_group", reach.alias("reach"), F.posexplode("away").alias("pivot", "at"))
-        .groupBy("query_group", "pivot")
-        .agg(F.min(F.col("at") - F.col("reach")).alias("low"), F.max(F.col("at") + F.col("reach")).alias("high"))
-    )
-    pairs = rings.join(annuli, "pivot").where("outer >= low and inner <= high").select("query_group", "annulus")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = search(pairs, bounded).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "id", "score")
+    bounded = asked.join(reached.select("id", "kth"), "id", "left").withColumn("bound", F.coalesce("kth", lowest)).withColumn("reach", reach)
+    bounded = checkpointed(bounded)
+    return search(annuli_in_reach(bounded, annuli), bounded, _meets()).select("query_id", "rank", "id", "score")
