@@ -15,7 +15,7 @@ from corpus_pipeline import drop_near_duplicates
 from tripmart.llm import repeated_passages
 from tripmart.llm.jobs import tokenizer_json
 from tripmart.llm.language_id import UNDETERMINED, fit_profiles
-from tripmart.llm.main_text import block_texts, main_texts, parse
+from tripmart.llm.main_text import block_texts, hash_subtrees, main_texts, parse
 from tripmart.llm.ngram_scoring import score_texts
 from tripmart.llm.packing import TokenBytes, best_two_fit, pack_documents
 from tripmart.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymised
@@ -270,6 +270,19 @@ def test_classes_around_the_article_do_not_delete_it(spark):
     assert page_texts(spark, pages) == {**{i: text.strip() for i in range(len(frames))}, 9: "So x=2 holds"}
 
 
+def test_menus_are_counted_but_never_match_the_article():
+    page = parse("<nav><a>Home</a><p>Tall ships</p></nav><article><h1>Ships</h1><div class='sidebar'><p>Tall ships</p></div><div>Tall ships</div></article>")
+    nav, article = page.children
+    hashes = hash_subtrees(page)
+    assert {nav.hash, article.children[1].hash, article.children[2].hash} <= hashes
+    assert block_texts(page, frozenset({nav.hash, article.children[1].hash})) == ["Ships", "Tall ships"]
+
+
+def test_a_teaser_in_a_menu_does_not_delete_the_words_from_the_article(spark):
+    pages = [(i, f"http://a.example/{i}", f"<aside><p>Tall ships sail.</p></aside><article><p>{'Tall ships sail.' if i == 1 else 'Other words.'}</p><p>Text {i} goes on.</p></article>") for i in range(1, 8)]
+    assert page_texts(spark, pages)[1] == "Tall ships sail.\nText 1 goes on."
+
+
 def test_an_article_at_several_addresses_stays(spark):
     text = "<div><div>The first part of it.</div><p>And then the second, which is longer.</div>"
     pages = [(i, "//a.example", f"<article>{text}</article><p>Line {i}") for i in range(5)]

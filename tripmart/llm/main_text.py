@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tripmart.llm.runs import checkpointed
+from tripmart.llm.runs import checkpointed, joined
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template noscript iframe object svg annotation annotation-xml title textarea select".split())
@@ -171,23 +171,25 @@ def outermost(root: Element, tag: str, templates: frozenset[int]) -> list[Elemen
 
 def hash_subtrees(root: Element) -> set[int]:
     """Set the hash of every element with text, and return those of the subtrees
-    that may be templates. The hash covers tags and text, not attributes. Furniture
-    goes in any case and is not hashed. Inside an article, headings, lists, tables
-    and paragraphs are its content and never templates."""
-    found, waiting = set(), [(root, False, False)]
+    that may be templates. The hash covers tags and text, not attributes. Menus,
+    footers and the like count as wholes; their hashes never equal those of other
+    elements, so an article may hold the words of a teaser, and other elements are
+    hashed without them. Inside an article, headings, lists, tables and paragraphs are
+    its content and never templates."""
+    found, waiting = set(), [(root, False, False, False)]
     while waiting:
-        element, inside, ready = waiting.pop()
-        if element.furniture:
-            continue
+        element, inside, within_furniture, ready = waiting.pop()
+        whole = within_furniture or element.furniture
         if not ready:
-            waiting.append((element, inside, True))
+            waiting.append((element, inside, within_furniture, True))
             within = inside or element.tag in ("article", "main")
-            waiting += [(c, within, False) for c in element.children if isinstance(c, Element)]
+            waiting += [(c, within, whole, False) for c in element.children if isinstance(c, Element)]
             continue
-        parts = [SPACE.sub(" ", c).strip() if isinstance(c, str) else f"\x00{c.hash}" if c.hash else "" for c in element.children]
+        parts = [SPACE.sub(" ", c).strip() if isinstance(c, str) else f"\x00{c.hash}" if c.hash and (whole or not c.furniture) else "" for c in element.children]
         if any(parts):
-            element.hash = xxh64_intdigest("\x01".join([element.tag, *parts]).encode("utf-8", "surrogatepass")) | 1
-            if element.tag in BLOCKS and element.tag not in ("html", "body") and not (inside and element.tag in CONTENT):
+            element.hash = xxh64_intdigest("\x01".join(["\x02" * whole + element.tag, *parts]).encode("utf-8", "surrogatepass")) | 1
+            block = element.tag in BLOCKS and element.tag not in ("html", "body") and not (inside and element.tag in CONTENT)
+            if not within_furniture and (element.furniture or block):
                 found.add(element.hash)
     return found
 
@@ -261,12 +263,12 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text in page order, joined by line feeds, with character references decoded and
     white space collapsed. Null or empty pages give an empty text.
 
-    Scripts, menus, forms, comments and the like go by their tags, roles, classes
-    and ids, but never an element around the article itself. Templates go by repetition, before the article is looked for: the
-    subtrees of the whole page are hashed, and those
-    that occur on at least ``min_pages`` different pages of a host are deleted from
-    all its pages. Pages of the same text
-    count once, so copies of an article do not make it a template.
+    Templates go first, by repetition: the subtrees of the whole page are hashed, menus
+    and footers included, and those that occur on at least ``min_pages`` different
+    pages of a host are deleted from all its pages. Pages of the same text count once,
+    so copies of an article do not make it a template. In what is left, scripts, menus,
+    forms, comments and the like go by their tags, roles, classes and ids, but never an
+    element around the article itself.
     Ids are taken to be unique; pages without an id keep their templates.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -280,9 +282,10 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, hashes], ["id", "host", "page", "hashes"])
 
     seen = checkpointed(given.select("id", "host", "html").mapInArrow(subtrees, "id long, host string, page long, hashes array<long>"))
-    each = seen.select("id", "host", "page", F.explode("hashes").alias("hash"))
-    templates = each.select("host", "hash", "page").distinct().groupBy("host", "hash").count().where(F.col("count") >= min_pages).select("host", "hash")
-    to_remove = each.join(templates, ["host", "hash"]).groupBy("id").agg(F.collect_set("hash").alias("templates"))
+    each = seen.select("id", "page", "host", F.explode("hashes").alias("hash")).select("id", "page", "hash", F.xxhash64("host", "hash").alias("subtree"))
+    templates = each.select("subtree", "page").distinct().groupBy("subtree").count().where(F.col("count") >= min_pages).select("subtree")
+    # A large host's menu stands on a great part of all pages.
+    to_remove = joined(each.select("id", "hash", "subtree"), templates, "subtree").groupBy("id").agg(F.collect_set("hash").alias("templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,5 +298,5 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                 texts.append(article_text(root, templates))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    joined = given.join(to_remove, "id", "left").select("id", "url", "html", "templates")
-    return joined.mapInArrow(extract, "id long, url string, text string")
+    judged = given.join(to_remove, "id", "left").select("id", "url", "html", "templates")
+    return judged.mapInArrow(extract, "id long, url string, text string")
