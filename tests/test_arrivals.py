@@ -1,5 +1,7 @@
 """Live demand, report updates and delivery comparison over made-up monthly files."""
 
+import os
+import shutil
 from datetime import datetime
 
 from cases import random_trips, raw_frame, trip, zone_frame
@@ -36,6 +38,18 @@ def test_demand_is_corrected_when_late_trips_arrive(spark, scratch):
     assert demand()[0][4] == 3
 
 
+def test_many_small_files_are_counted_in_a_few_updates(spark, scratch):
+    places, one = dimensions.dim_location(zone_frame(spark)), f"{scratch}/one.parquet"
+    deliver(spark, one, [trip()])
+    part = next(f for f in os.listdir(one) if f.endswith(".parquet"))
+    os.mkdir(f"{scratch}/in")
+    for i in range(20):
+        shutil.copy(f"{one}/{part}", f"{scratch}/in/{i}.parquet")
+    run_demand_stream(spark, f"{scratch}/in", f"{scratch}/counts", f"{scratch}/checkpoint")
+    assert [r.trip_count for r in current_demand(spark, f"{scratch}/counts", places).collect()] == [20]
+    assert 2 <= len([f for f in os.listdir(f"{scratch}/counts") if f.startswith("batch_id=")]) <= 8
+
+
 def test_stream_names_sources_as_they_are_spelled(spark, scratch):
     deliver(spark, f"{scratch}/in/trips a+b%20.parquet", [trip()])
     run_clean_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", pattern="*.parquet/*.parquet")

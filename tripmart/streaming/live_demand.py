@@ -8,16 +8,23 @@ that is replayed after a stop replaces its own counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.numeric import to_fixed
 from tripmart.plans.cleaning import DEFAULT_CONFIG, CleaningConfig, clean_trips
 from tripmart.plans.dimensions import UNKNOWN_NAME
+from tripmart.sources.files import count_files
 from tripmart.streaming.clean_stream import read_arrived, start_file_stream, wait_for
 
 COUNTS_SCHEMA = "location_id int, hour_start timestamp_ntz, trip_count bigint, total_revenue decimal(38,2)"
 
+# Updates of the current demand while one run works through the files at hand. Each costs
+# a second or two besides its trips.
+UPDATES = 8
+
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
     """Trips and revenue of clean trips per pickup zone and wall-clock hour."""
@@ -40,9 +47,14 @@ def demand_batch_writer(counts_dir: str, cfg: CleaningConfig = DEFAULT_CONFIG):
     return process
 
 
-def run_demand_stream(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str, pattern: str = "*.parquet", files_at_once: int = 1) -> None:
+def run_demand_stream(
+    spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str, pattern: str = "*.parquet", files_at_once: int | None = None
+) -> None:
     """Count every file that has arrived since the last run, ``files_at_once`` between
-    two updates of the current demand."""
+    two updates of the current demand. By default that number follows the files in the
+    folder, so that a run makes at most ``UPDATES`` updates however many files came."""
+    if files_at_once is None:
+        files_at_once = max(1, math.ceil(count_files(spark, f"{landing_dir.rstrip('/')}/{pattern}") / UPDATES))
     wait_for(start_file_stream(spark, landing_dir, checkpoint_dir, demand_batch_writer(counts_dir), pattern, files_at_once))
 
 
