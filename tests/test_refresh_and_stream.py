@@ -2,16 +2,19 @@
 
 import os
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from cases import raw_frame, trip
 from tripmart.plans import cleaning
+from tripmart.plans.star import build_star
 from tripmart.plans.validation import ConstraintViolation
-from tripmart.plans.warehouse import refresh
+from tripmart.plans.warehouse import refresh, require_valid, stage_star
 from tripmart.sources.trips import read_trips
 from tripmart.sources.warehouse import WarehouseStore
+from tripmart.sources.zones import read_zones
 from tripmart.streaming.clean_stream import clean_batch_writer, clean_stream_output, run_clean_stream
 
 MONTHS = ("trips_2024_01", "trips_2024_02", "trips_2024_03")
@@ -63,6 +66,15 @@ def test_failed_check_replaces_nothing(spark, scratch):
     assert _snapshot(spark, root) == before
 
 
+def test_trips_are_read_again_only_after_a_failed_check(spark, scratch):
+    sources, zones = _inputs(spark, os.path.join(scratch, "in"))
+    staged = stage_star(build_star(spark, cleaning.clean_trips(read_trips(spark, sources)), read_zones(spark, zones)), WarehouseStore(spark, f"{scratch}/good"))
+    require_valid(replace(staged, clean=None))
+    sources, zones = _inputs(spark, os.path.join(scratch, "large"), extra_rows=[trip(total_amount=2e8)])
+    with pytest.raises(ConstraintViolation, match="fact_trip.total_amount type_limit: 1"):
+        refresh(spark, sources, zones, os.path.join(scratch, "wh"), os.path.join(scratch, "stage"))
+
+
 def test_missing_input_fails_early(spark, scratch):
     sources, zones = _inputs(spark, os.path.join(scratch, "in"))
     sources["trips_2024_02"] = os.path.join(scratch, "in", "absent.parquet")

@@ -73,9 +73,12 @@ def stage_star(star: Star, stage: WarehouseStore) -> Star:
 
 
 def require_valid(staged: Star) -> None:
-    """Raise :class:`ConstraintViolation` if the staged tables break a constraint."""
-    bad = failed(warehouse_checks(staged, source_values=fact_source(staged.clean)))
-    if bad:
+    """Raise :class:`ConstraintViolation` if the staged tables break a constraint.
+
+    A value beyond its column's type is null in the staged fact, where every column needs
+    a value. So the trips are read again for such values only when a check has failed."""
+    if failed(warehouse_checks(staged, fact_limits=False)):
+        bad = failed(warehouse_checks(staged, source_values=fact_source(staged.clean)))
         detail = "; ".join(f"{t}.{n} {k}: {v}" for t, k, n, v in bad)
         raise ConstraintViolation(f"warehouse not replaced, constraint violations: {detail}")
 
