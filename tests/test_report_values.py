@@ -4,6 +4,7 @@ import csv
 import io
 import os
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 
@@ -116,6 +117,14 @@ def as_written(field):
         return field
 
 
+def test_reports_are_exported_side_by_side(spark, scratch, monkeypatch):
+    both = Barrier(2, timeout=60)
+    report = lambda star: (both.wait(), star.dim_payment)[1]
+    monkeypatch.setattr(jobs.reports, "REPORTS", [("first", report), ("second", report)])
+    written = jobs.export_reports(build_star(spark, cleaning.clean_trips(raw_frame(spark, [trip()])), zone_frame(spark)), scratch)
+    assert sorted(map(tuple, written.collect())) == [("first", 6), ("second", 6)]
+
+
 @pytest.mark.parametrize("job, name", [(jobs.export_all_reports, "export"), (jobs.end_to_end_run, "end-to-end")], ids=["export", "end_to_end"])
 def test_exported_files_hold_the_reports(spark, folder, job, name):
     counts = {r.report: r.row_count for r in job(spark, folder).collect()}
